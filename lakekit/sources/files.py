@@ -11,7 +11,8 @@ def csv_scan(spark: SparkSession, path: str, header: bool = True, sep: str = ","
     """Delimited text with names from the header and inferred types (or a
     declared schema).  Values are kept as written: no trimming, and only empty
     fields read as NULL."""
-    r = spark.read.option("header", header).option("sep", sep)
+    r = (spark.read.option("header", header).option("sep", sep)
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     r = r.schema(schema) if schema else r.option("inferSchema", True)
     return r.options(**options).csv(path)
 
