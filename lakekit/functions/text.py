@@ -38,11 +38,19 @@ def clean_kind(col: Column) -> Column:
 
 @F.pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC form of each string (NULL stays NULL)."""
+    """Unicode NFC form of each string (NULL stays NULL), in Python; for
+    runtimes without ICU4J on the JVM classpath."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+def nfc_jvm(col: Column) -> Column:
+    """Unicode NFC form computed on the JVM by ICU4J (shipped with Spark for
+    collations), so no Python worker is involved; NULL stays NULL."""
+    return F.when(col.isNotNull(), F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"),
+                                                   F.lit("compose"), col, F.lit(False)))
+
+
 def name_key(col: Column) -> Column:
     """Key that ignores case, surrounding blanks, repeated inner blanks and
     Unicode composition: NFC, trim, collapse blank runs, lower-case."""
-    return F.lower(F.regexp_replace(F.trim(nfc(col)), " +", " "))
+    return F.lower(F.regexp_replace(F.trim(nfc_jvm(col)), " +", " "))

@@ -6,7 +6,9 @@ rows left empty, then normalising ``x`` to sum 1 (Langville and Meyer, "Deeper
 inside PageRank", 2004).  This form needs no global value inside an
 iteration, so several iterations are planned together and each iteration is
 just one join of the edge list with the current values and one aggregate by
-destination.
+destination.  Values are joined by shuffle, never broadcast: their size grows
+with the graph, and a broadcast per iteration would pass them all through the
+driver.
 
 Values are cut from their lineage with a reliable ``checkpoint()`` (under
 ``spark.checkpoint.dir``) after every block of iterations, so a lost executor
@@ -21,11 +23,6 @@ from pyspark.sql import functions as F
 
 from lakekit.session import checkpoint_root
 
-# Largest node count whose value table is broadcast to the edge join
-# (16 bytes per node, well under the default broadcast limit).
-BROADCAST_NODES = 2_000_000
-
-
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
                       damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000,
                       block: int = 10) -> DataFrame:
@@ -50,11 +47,14 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
         return nodes.select("id", F.lit(0.0).alias("rank"))
     base = F.lit((1.0 - damping) / n)
 
+    zeros = nodes.select("id", F.lit(0.0).alias("c"))
+
     def step(x: DataFrame) -> DataFrame:
-        side = F.broadcast(x) if n <= BROADCAST_NODES else x
-        contrib = (trans.join(side.select(F.col("id").alias("src"), "x"), "src")
-                        .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("p") * F.col("x")).alias("c")))
-        return nodes.join(contrib, "id", "left").select("id", (base + F.coalesce("c", F.lit(0.0))).alias("x"))
+        # Contributions plus a zero row per node, summed in one aggregate, so
+        # nodes without in-edges keep the base value without a second join.
+        contrib = (trans.join(x.select(F.col("id").alias("src"), "x"), "src")
+                        .select(F.col("dst").alias("id"), (F.col("p") * F.col("x")).alias("c")))
+        return contrib.unionByName(zeros).groupBy("id").agg((base + F.sum("c")).alias("x"))
 
     x = nodes.select("id", base.alias("x")).checkpoint()
     done = 0

@@ -70,7 +70,7 @@ def name_variants(products: DataFrame) -> DataFrame:
     """Group names that differ only in case, blanks or Unicode composition.
 
     Rows are first reduced to one per stored name (count and price sums), so
-    the Python normaliser runs once per distinct name, not once per row.
+    the normaliser runs once per distinct name, not once per row.
     """
     per_name = (products.groupBy("ProductName")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("ListPrice").alias("s"), F.count("ListPrice").alias("c")))
