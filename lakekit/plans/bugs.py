@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.text import NULL_TOKEN
 from lakekit.functions.times import days_between, hours_between, parse_tracker_time
-from lakekit.session import read_table, use_utc
+from lakekit.session import checkpoint_root, read_table, use_utc
 
 BUG_KEY = ["projectid", "bugid"]
 PROBLEM_REPORT = "PR - Problem Report"
@@ -409,8 +409,10 @@ def backlog_daily(bugs: DataFrame, tracking: DataFrame, lookup: DataFrame) -> Da
     """Daily opened, closed and open backlog, every day of the span included.
 
     Opened and closed bugs are counted per day first; the calendar spine and the
-    running sums then work on one row per day.
+    running sums then work on one row per day.  That per-day table is
+    checkpointed, so its bounds and the spine join do not recompute the joins.
     """
+    checkpoint_root(bugs.sparkSession)
     opened = (bugs.select(*BUG_KEY, F.to_date(parse_tracker_time("createdtime_local")).alias("day"))
                   .where(F.col("day").isNotNull()).dropDuplicates(BUG_KEY))
     cur = current_status(tracking, lookup)
@@ -419,7 +421,8 @@ def backlog_daily(bugs: DataFrame, tracking: DataFrame, lookup: DataFrame) -> Da
                  .join(opened.select(*BUG_KEY), BUG_KEY, "left_semi"))
     events = (opened.select("day", F.lit(1).alias("o"), F.lit(0).alias("c"))
               .unionByName(closed.select("day", F.lit(0).alias("o"), F.lit(1).alias("c")))
-              .groupBy("day").agg(F.sum("o").alias("opened"), F.sum("c").alias("closed")))
+              .groupBy("day").agg(F.sum("o").alias("opened"), F.sum("c").alias("closed"))
+              .checkpoint())
     bounds = events.agg(F.min("day").alias("lo"), F.max("day").alias("hi"),
                         F.min(F.when(F.col("opened") > 0, F.col("day"))).alias("first_open"))
     spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"), "first_open")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.operators.bulk import bulk_load, merged_schema
-from lakekit.session import read_table, use_utc
+from lakekit.session import checkpoint_root, read_table, use_utc
 
 DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
@@ -23,9 +23,17 @@ def validate_feed_files(lines: DataFrame, price_column: str = "ListPrice") -> Da
 
     Identical files are found by a per-file fingerprint (line count and two
     independent 64-bit hash sums over ``(line_no, line)``), so no pair of
-    files is ever compared directly.
+    files is ever compared directly.  The per-file summary (header and
+    fingerprint) is computed in one aggregate and checkpointed for its reuses.
     """
-    headers = lines.where(F.col("line_no") == 1).select("feed_file", F.col("line").alias("header"))
+    checkpoint_root(lines.sparkSession)
+    h1 = F.xxhash64(F.col("line_no"), F.col("line")).cast("decimal(38,0)")
+    h2 = F.xxhash64(F.col("line"), F.col("line_no"), F.lit("fingerprint")).cast("decimal(38,0)")
+    per_file = (lines.groupBy("feed_file")
+                     .agg(F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header"),
+                          F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
+                     .checkpoint())
+    headers = per_file.select("feed_file", "header")
     width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
     schema = ", ".join(f"c{i} STRING" for i in range(width))
     data = (lines.where((F.col("line_no") > 1) & (F.col("line") != F.lit("")))
@@ -34,27 +42,21 @@ def validate_feed_files(lines: DataFrame, price_column: str = "ListPrice") -> Da
     fields = F.from_csv(F.col("line"), schema, {"escape": '"', "mode": "PERMISSIVE"})
     price = F.when(pos > 0, F.element_at(F.array(*[fields.getField(f"c{i}") for i in range(width)]), pos.cast("int")))
     bad = (price.isNotNull() & (price != F.lit("")) & ~price.rlike(DECIMAL_NUMBER))
-    per_file = (data.groupBy("feed_file")
-                    .agg(F.count(F.lit(1)).alias("data_rows"), F.count_if(bad).alias("bad_price_rows")))
+    counts = (data.groupBy("feed_file")
+                  .agg(F.count(F.lit(1)).alias("data_rows"), F.count_if(bad).alias("bad_price_rows")))
 
-    h1 = F.xxhash64(F.col("line_no"), F.col("line")).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.col("line"), F.col("line_no"), F.lit("fingerprint")).cast("decimal(38,0)")
-    prints = (lines.groupBy("feed_file")
-                   .agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")))
     fp = ["n", "h1", "h2"]
-    first = prints.groupBy(*fp).agg(F.min("feed_file").alias("m1"))
-    second = (prints.join(first, fp).where(F.col("feed_file") != F.col("m1"))
-                    .groupBy(*fp).agg(F.min("feed_file").alias("m2")))
-    dup = (prints.join(first, fp).join(second, fp, "left")
-                 .select("feed_file", F.when(F.col("feed_file") == F.col("m1"), F.col("m2"))
-                                       .otherwise(F.col("m1")).alias("duplicate_of")))
-
-    files = lines.select("feed_file").distinct()
-    return (files.join(headers, "feed_file", "left").join(per_file, "feed_file", "left").join(dup, "feed_file", "left")
-                 .select("feed_file", "header",
-                         F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
-                         F.coalesce("bad_price_rows", F.lit(0)).cast("bigint").alias("bad_price_rows"),
-                         "duplicate_of"))
+    first = per_file.groupBy(*fp).agg(F.min("feed_file").alias("m1"))
+    second = (per_file.join(first, fp).where(F.col("feed_file") != F.col("m1"))
+                      .groupBy(*fp).agg(F.min("feed_file").alias("m2")))
+    dup = (per_file.join(first, fp).join(second, fp, "left")
+                   .select("feed_file", "header", F.when(F.col("feed_file") == F.col("m1"), F.col("m2"))
+                                                   .otherwise(F.col("m1")).alias("duplicate_of")))
+    return (dup.join(counts, "feed_file", "left")
+               .select("feed_file", "header",
+                       F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
+                       F.coalesce("bad_price_rows", F.lit(0)).cast("bigint").alias("bad_price_rows"),
+                       "duplicate_of"))
 
 
 def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakekit.functions.json import infer_json_schema, is_blank, is_json_object
 from lakekit.functions.times import utc_day_of_millis
 from lakekit.operators.tables import ensure_database, reload_table, table_location
-from lakekit.session import read_table, use_utc
+from lakekit.session import checkpoint_root, read_table, use_utc
 
 # Fields read from a client record; event_uuid stays a variant so that only
 # JSON strings count as ids.
@@ -231,31 +231,35 @@ def sessionize(events: DataFrame, key: str = "device", ts: str = "ts", gap_minut
     per key, so a key holding a large share of all events is spread over many
     tasks.  Only small per-chunk summaries (one row per key and active chunk)
     are windowed per key, to carry the previous chunk's last event time and the
-    latest session start across chunk boundaries.
+    latest session start across chunk boundaries.  The narrow (key, time)
+    projection and the flagged events are each checkpointed once, so the
+    input is computed once, not once per use.
     """
+    checkpoint_root(events.sparkSession)
     chunk = F.floor(F.unix_micros(F.col(ts)) / F.lit(chunk_minutes * 60_000_000)).alias("_chunk")
-    e = events.select(F.col(key).alias("_k"), F.col(ts).alias("_ts"), chunk)
+    e = events.select(F.col(key).alias("_k"), F.col(ts).alias("_ts"), chunk).checkpoint()
     gap_us = gap_minutes * 60_000_000
 
-    per_chunk = e.groupBy("_k", "_chunk").agg(F.min("_ts").alias("_lo"), F.max("_ts").alias("_hi"))
+    per_chunk = e.groupBy("_k", "_chunk").agg(F.max("_ts").alias("_hi"))
     wk = Window.partitionBy("_k").orderBy("_chunk")
-    per_chunk = per_chunk.withColumn("_prev_hi", F.lag("_hi").over(wk))
+    prev_hi = per_chunk.select("_k", "_chunk", F.lag("_hi").over(wk).alias("_prev_hi"))
 
     wc = Window.partitionBy("_k", "_chunk").orderBy("_ts")
     prev_ts = F.coalesce(F.lag("_ts").over(wc), F.col("_prev_hi"))
-    flagged = (e.join(per_chunk.select("_k", "_chunk", "_prev_hi"), ["_k", "_chunk"])
-                .withColumn("_new", prev_ts.isNull() | ((F.unix_micros("_ts") - F.unix_micros(prev_ts)) > gap_us)))
-
-    # Latest session start in each chunk, carried forward to later chunks.
-    starts = (flagged.where("_new").groupBy("_k", "_chunk").agg(F.max("_ts").alias("_last_start")))
-    carry = (per_chunk.select("_k", "_chunk").join(starts, ["_k", "_chunk"], "left")
-             .withColumn("_carry", F.max("_last_start").over(
-                 wk.rowsBetween(Window.unboundedPreceding, -1)))
-             .select("_k", "_chunk", "_carry"))
+    new_session = prev_ts.isNull() | ((F.unix_micros("_ts") - F.unix_micros(prev_ts)) > gap_us)
     running_start = F.max(F.when(F.col("_new"), F.col("_ts"))).over(
         wc.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    flagged = (e.join(prev_hi, ["_k", "_chunk"])
+                .withColumn("_new", new_session)
+                .select("_k", "_chunk", "_ts", "_new", running_start.alias("_run"))
+                .checkpoint())
+
+    # Latest session start in each chunk, carried forward to later chunks.
+    carry = (flagged.groupBy("_k", "_chunk").agg(F.max("_run").alias("_last_start"))
+             .select("_k", "_chunk", F.max("_last_start").over(
+                 wk.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry")))
     labelled = (flagged.join(carry, ["_k", "_chunk"])
-                .select("_k", "_ts", F.coalesce(running_start, F.col("_carry")).alias("_start")))
+                .select("_k", "_ts", F.coalesce(F.col("_run"), F.col("_carry")).alias("_start")))
     return (labelled.groupBy("_k", "_start")
                     .agg(F.min("_ts").alias("session_start"), F.max("_ts").alias("session_end"),
                          F.count(F.lit(1)).alias("events"))
