@@ -57,7 +57,7 @@ def load_tables(spark: SparkSession, specs: list[CsvTableSpec], database: str =
 
 def catalog_etl(spark: SparkSession, source_uri: str, summary_table: str, parquet_out: str, second_out: str,
                 second_format: str = "orc", storage_options: dict[str, str] | None = None,
-                renames: dict[str, str] | None = None, k: int = 3) -> DataFrame:
+                renames: dict[str, str] | None = None, k: int = 3, summary_location: str | None = None) -> DataFrame:
     """Read the product CSV, rename columns, save the top-k names by mean list
     price as ``summary_table`` and export every renamed row twice: Parquet to
     ``parquet_out`` and ``second_format`` to ``second_out``.
@@ -65,7 +65,9 @@ def catalog_etl(spark: SparkSession, source_uri: str, summary_table: str, parque
     All outputs are checked first; if any exists the job fails before writing.
     Returns the summary table.
     """
-    for path in (parquet_out, second_out):
+    for path in (parquet_out, second_out, summary_location):
+        if path is None:
+            continue
         if _hadoop_exists(spark, path):
             raise FileExistsError(f"output {path} already exists; nothing written")
     if spark.catalog.tableExists(summary_table):
@@ -74,7 +76,10 @@ def catalog_etl(spark: SparkSession, source_uri: str, summary_table: str, parque
     for old, new in (renames or {"Category": "BikeCategory"}).items():
         products = products.withColumnRenamed(old, new)
     summary = top_by_average(products, "ProductName", "ListPrice", k)
-    summary.write.format("parquet").mode("errorifexists").saveAsTable(summary_table)
+    writer = summary.write.format("parquet").mode("errorifexists")
+    if summary_location:
+        writer = writer.option("path", summary_location)
+    writer.saveAsTable(summary_table)
     export_parquet(products, parquet_out)
     export_format(products, second_out, second_format)
     return spark.table(summary_table)
