@@ -35,6 +35,11 @@ def text_field(json_col: Column, field: str) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), v.cast("string"))
 
 
+def json_schema_of_sample(spark: SparkSession, text: str) -> str:
+    """The DDL schema Spark infers from one literal JSON document (fields sorted)."""
+    return spark.range(1).select(F.schema_of_json(F.lit(text))).first()[0]
+
+
 def infer_json_schema(spark: SparkSession, docs: DataFrame, column: str) -> DataFrame:
     """Infer a schema over every document of a text column.
 

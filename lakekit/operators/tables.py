@@ -39,6 +39,12 @@ def save_table(df: DataFrame, name: str, location: str | None = None) -> None:
     w.saveAsTable(name)
 
 
+def save_query_result(spark: SparkSession, sql: str, name: str, location: str | None = None) -> DataFrame:
+    """Persist the result of a SQL query as a new Parquet table; returns it."""
+    save_table(spark.sql(sql), name, location)
+    return spark.table(name)
+
+
 def reload_table(df: DataFrame, name: str, location: str) -> DataFrame:
     """Fully replace a Parquet table and its folder with ``df``.
 
@@ -96,6 +102,11 @@ def show_create_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.sql(f"SHOW CREATE TABLE {name}")
 
 
+def use_catalog(spark: SparkSession, catalog: str) -> None:
+    """Make ``catalog`` the session's current catalog."""
+    spark.catalog.setCurrentCatalog(catalog)
+
+
 def qualified_scan(spark: SparkSession, catalog: str, database: str, table: str) -> DataFrame:
     """Read ``catalog.database.table`` with every part quoted."""
     return spark.table(quote(catalog, database, table))

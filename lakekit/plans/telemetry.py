@@ -115,13 +115,18 @@ def pass_type_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return payload_frequency(typed_pass_events(spark, data_dir))
 
 
-def stacked_distribution(passes: DataFrame, category: str = "type", hue: str = "touch_part") -> DataFrame:
+def stacked_distribution(passes: DataFrame, category: str = "type", hue: str = "touch_part",
+                         wide: bool = False) -> DataFrame:
     """Counts per (type, touch part), the numbers behind a stacked histogram;
-    rows missing either value are dropped."""
+    rows missing either value are dropped.  ``wide=True`` pivots touch parts
+    into columns (one row per type), as a chart library expects."""
     c, h = F.col(f"event_params.{category}"), F.col(f"event_params.{hue}")
-    return (passes.where(c.isNotNull() & h.isNotNull())
+    long = (passes.where(c.isNotNull() & h.isNotNull())
                   .groupBy(c.alias("shot_type"), h.alias(hue))
                   .agg(F.count(F.lit(1)).alias("occurrences")))
+    if not wide:
+        return long
+    return long.groupBy("shot_type").pivot(hue).agg(F.sum("occurrences")).na.fill(0)
 
 
 def pass_type_by_touch_part(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +134,14 @@ def pass_type_by_touch_part(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked_distribution(typed_pass_events(spark, data_dir))
 
 
+def inspect_event(pond: DataFrame, step: int, name: str = "pass") -> DataFrame:
+    """The parsed payload of one event at a given step (first by player)."""
+    return (pond.where((F.col("event_step") == F.lit(step)) & (F.col("event_name") == F.lit(name)))
+                .orderBy("player_id")
+                .select(parse_pass_payload(F.col("event_params")).alias("parsed"), "event_params")
+                .limit(1))
+
+
 def describe_parsed_passes(spark: SparkSession, data_dir: str, view: str = "single_player_pond_parsed") -> DataFrame:
     """Column names and types of the typed pass-event view."""
     typed_pass_events(spark, data_dir).createOrReplaceTempView(view)

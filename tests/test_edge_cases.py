@@ -162,3 +162,39 @@ def test_sessions_match_brute_force_and_cross_chunk_edges(spark):
     df = spark.createDataFrame(events, "device string, ts timestamp")
     got = sorted(tuple(r) for r in L.sessionize(df).collect())
     assert got == _brute_sessions(events, dt.timedelta(minutes=30))
+
+
+def test_identifier_helpers(spark):
+    from lakekit.functions.text import sanitize_identifier, user_scoped_name
+    df = spark.createDataFrame([("jane.doe@example.com",)], "u string")  # made-up address
+    assert df.select(sanitize_identifier(F.col("u"))).first()[0] == "jane_doe_example_com"
+    assert user_scoped_name(spark, "etl_quickstart", user="a-b") == "a_b_etl_quickstart"
+    assert user_scoped_name(spark, "x").endswith("_x")
+
+
+def test_schema_of_one_sample_sorts_fields(spark):
+    from lakekit.functions.json import json_schema_of_sample
+    ddl = json_schema_of_sample(spark, '{"type":"GROUND","clock_time":1,"start_loc":[1.5,2.0],"d":["A"]}')
+    assert ddl == "STRUCT<clock_time: BIGINT, d: ARRAY<STRING>, start_loc: ARRAY<DOUBLE>, type: STRING>"
+
+
+def test_inspect_event_and_wide_distribution(spark):
+    rows = [(2, "pass", 7, '{"type":"LOB","touch_part":"HEAD"}'), (1, "pass", 7, '{"type":"GROUND","touch_part":"LFOOT"}'),
+            (1, "pass", 8, '{"type":"GROUND","touch_part":"HEAD"}'), (1, "shot", 7, '{"mid":"x"}')]
+    df = spark.createDataFrame(rows, "player_id bigint, event_name string, event_step bigint, event_params string")
+    assert T.inspect_event(df, 7).first()["parsed"]["type"] == "GROUND"
+    wide = {r["shot_type"]: r.asDict() for r in T.stacked_distribution(T.typed_passes(df), wide=True).collect()}
+    assert wide["GROUND"]["HEAD"] == 1 and wide["GROUND"]["LFOOT"] == 1 and wide["LOB"]["LFOOT"] == 0
+
+
+def test_save_query_result_and_catalog_reads(spark, tmp_dir):
+    from lakekit.operators import tables
+    tables.ensure_database(spark)
+    name = f"lakekit.q_{random.randrange(10**9)}"
+    out = tables.save_query_result(spark, "SELECT 1 AS a UNION ALL SELECT 2", name, f"{tmp_dir}/q")
+    assert sorted(r[0] for r in out.collect()) == [1, 2]
+    tables.use_catalog(spark, "spark_catalog")
+    assert tables.qualified_scan(spark, "spark_catalog", "lakekit", name.split(".")[1]).count() == 2
+    assert [r["col_name"] for r in tables.describe_table(spark, name).collect()][:1] == ["a"]
+    with pytest.raises(Exception):
+        tables.save_query_result(spark, "SELECT 3 AS a", name)
