@@ -6,7 +6,8 @@ each group is scanned once with its own header, and the groups are unioned
 by name.  Column types follow one rule everywhere: the narrowest of bigint,
 double, boolean and string that parses every non-empty value.
 
-Repeat loads skip files already in the table (its ``source_file`` column),
+Repeat loads skip files already in the table (its ``source_file`` column,
+the plain path of each row's file),
 new columns are added to the table (earlier rows read NULL), and a value the
 table's type cannot hold stops the load before anything is written.
 A Parquet append is not transactional: use one writer per table.
@@ -54,6 +55,12 @@ def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
                  .agg(F.min_by("value", "_id").alias("header")))
 
 
+def plain_path(file_path: Column) -> Column:
+    """The plain path of a URL-encoded ``_metadata.file_path`` (a literal '+'
+    stays '+')."""
+    return F.try_url_decode(F.regexp_replace(file_path, "[+]", "%2B"))
+
+
 def list_files(spark: SparkSession, source: str) -> DataFrame:
     """Non-empty files under ``source`` without reading them: ``file_path`` (the
     URL-encoded form Spark reports as ``_metadata.file_path``) and ``path`` (the
@@ -77,7 +84,7 @@ def read_by_header(spark: SparkSession, headers: DataFrame, plain: dict[str, str
     for files in groups.values():
         df = spark.read.options(**opts).csv(files)
         parts.append(df.select(*[F.when(_nonempty(F.col(f"`{c}`")), F.col(f"`{c}`")).alias(c) for c in df.columns],
-                               F.col("_metadata.file_path").alias(SOURCE_FILE)))
+                               plain_path(F.col("_metadata.file_path")).alias(SOURCE_FILE)))
     if not parts:
         return spark.createDataFrame([], f"{SOURCE_FILE} string")
     out = parts[0]
@@ -138,8 +145,8 @@ def bulk_load(spark: SparkSession, table: str, source: str, location: str,
     exists = spark.catalog.tableExists(table)
     listing = list_files(spark, source)
     if exists:
-        loaded = spark.table(table).select(F.col(SOURCE_FILE).alias("file_path")).distinct()
-        listing = listing.join(loaded, "file_path", "left_anti")
+        loaded = spark.table(table).select(F.col(SOURCE_FILE).alias("path")).distinct()
+        listing = listing.join(loaded, "path", "left_anti")
     plain = {r["file_path"]: r["path"] for r in listing.collect()}
     if not plain:
         return spark.table(table) if exists else spark.createDataFrame([], f"{SOURCE_FILE} string")

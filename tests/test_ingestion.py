@@ -46,6 +46,7 @@ def test_bulk_load_aligns_headers_adds_columns_and_skips_loaded_files(spark, tmp
     assert rows == [(1, "x", None), (2, "y", None), (3, "z", True)]
     assert dict(out.dtypes)["a"] == "bigint" and dict(out.dtypes)["c"] == "boolean"
     assert bulk.bulk_load(spark, t, src, loc).count() == 3
+    assert sorted({r[0].rsplit("/", 1)[1] for r in out.select("source_file").collect()}) == ["one file.csv", "two.csv"]
 
 
 def test_bulk_load_refuses_text_in_a_number_column_before_writing(spark, tmp_dir):
