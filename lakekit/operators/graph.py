@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lakekit.session import checkpoint_root
 
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-                      damping: float = 0.85, tol: float = 1e-10, max_iter: int = 1000,
+                      damping: float = 0.85, tol: float = 1e-8, max_iter: int = 1000,
                       block: int = 10) -> DataFrame:
     """Stationary PageRank of a weighted directed graph.
 
