@@ -280,12 +280,26 @@ def bug_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_status(tracking, lookup)
 
 
-def _ordered_changes(tracking: DataFrame) -> DataFrame:
-    """Distinct valid changes with the next change of the same bug attached."""
-    w = Window.partitionBy("projectid", "bugid").orderBy("ts", "code")
-    return (valid_changes(tracking.dropDuplicates())
-            .select("projectid", "bugid", "code", "ts",
-                    F.lead("code").over(w).alias("next_code"), F.lead("ts").over(w).alias("next_ts")))
+def _ordered_changes(tracking: DataFrame, chunk_days: int = 1) -> DataFrame:
+    """Distinct valid changes with the next change of the same bug attached,
+    in (time, code) order.
+
+    Skew-safe: changes are windowed per (bug, day) rather than per bug, and the
+    last change of a day takes as its successor the first change of the bug's
+    next active day, found by a per-bug window over one row per active day.
+    """
+    v = (valid_changes(tracking.dropDuplicates())
+         .select("projectid", "bugid", "code", "ts",
+                 F.floor(F.unix_micros("ts") / F.lit(chunk_days * 86_400_000_000)).alias("_chunk")))
+    wc = Window.partitionBy("projectid", "bugid", "_chunk").orderBy("ts", "code")
+    within = v.select("*", F.lead("code").over(wc).alias("_nc"), F.lead("ts").over(wc).alias("_nt"))
+    wk = Window.partitionBy("projectid", "bugid").orderBy("_chunk")
+    next_first = (v.groupBy("projectid", "bugid", "_chunk").agg(F.min(F.struct("ts", "code")).alias("_first"))
+                   .select("projectid", "bugid", "_chunk", F.lead("_first").over(wk).alias("_next")))
+    j = within.join(next_first, ["projectid", "bugid", "_chunk"])
+    return j.select("projectid", "bugid", "code", "ts",
+                    F.coalesce("_nc", F.col("_next.code")).alias("next_code"),
+                    F.coalesce("_nt", F.col("_next.ts")).alias("next_ts"))
 
 
 def status_transitions(tracking: DataFrame) -> DataFrame:

@@ -198,3 +198,21 @@ def test_save_query_result_and_catalog_reads(spark, tmp_dir):
     assert [r["col_name"] for r in tables.describe_table(spark, name).collect()][:1] == ["a"]
     with pytest.raises(Exception):
         tables.save_query_result(spark, "SELECT 3 AS a", name)
+
+
+def test_transitions_cross_day_boundaries_like_a_single_window(spark):
+    rnd = random.Random(5)
+    rows, t = [], dt.datetime(2022, 3, 1, 8, 0)
+    for i in range(300):  # one busy bug over many days, with same-time changes
+        t += dt.timedelta(hours=rnd.choice([0, 1, 5, 20, 30]))
+        rows.append((1, 1, "A", str(rnd.choice([2, 3, 5, 8])), t.strftime("%-I:%M %p %-m-%-d-%Y")))
+    rows += [(1, 2, "A", "2", "1:00 PM 1-1-2022"), (1, 2, "A", "3", "1:00 PM 1-1-2022"), (1, 2, "A", "x", "1:00 PM 1-2-2022")]
+    df = spark.createDataFrame(rows, TRACK_COLS)
+    got = {(r[0], r[1]): r[2] for r in B.status_transitions(df).collect()}
+    want: dict = {}
+    seq = sorted({(dt.datetime.strptime(d, "%I:%M %p %m-%d-%Y"), int(c), p, b)
+                  for p, b, _, c, d in rows if c.strip().isdigit()}, key=lambda x: (x[2], x[3], x[0], x[1]))
+    for a, b in zip(seq, seq[1:]):
+        if (a[2], a[3]) == (b[2], b[3]):
+            want[(a[1], b[1])] = want.get((a[1], b[1]), 0) + 1
+    assert got == want
