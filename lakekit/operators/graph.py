@@ -13,7 +13,7 @@ driver.
 Values are cut from their lineage with a reliable ``checkpoint()`` (under
 ``spark.checkpoint.dir``) after every block of iterations, so a lost executor
 recomputes at most one block.  Only scalars reach the driver: the node count,
-one L1 change per block, and the final sum.
+one largest relative change per block, and the final sum.
 """
 
 from __future__ import annotations
@@ -24,14 +24,15 @@ from pyspark.sql import functions as F
 from lakekit.session import checkpoint_root
 
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
-                      damping: float = 0.85, tol: float = 1e-8, max_iter: int = 1000,
+                      damping: float = 0.85, tol: float = 1e-6, max_iter: int = 1000,
                       block: int = 10) -> DataFrame:
     """Stationary PageRank of a weighted directed graph.
 
     ``rank(v) = (1-d)/N + d * (sum over u->v of rank(u) * w(u,v) / out_weight(u)
     + sum over nodes u without out-edges of rank(u) / N)``; ranks sum to 1.
-    Iterates until the relative L1 change over a block of iterations is below
-    ``tol``.  Returns ``id, rank``.
+    Iterates until no node's value changes by more than ``tol`` (relative)
+    over a block of iterations; with ten iterations per block the remaining
+    error of every node is then about a quarter of that.  Returns ``id, rank``.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -65,10 +66,10 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
         nxt = nxt.checkpoint()
         done += block
         stats = (nxt.join(x.select("id", F.col("x").alias("old")), "id")
-                    .agg(F.sum(F.abs(F.col("x") - F.col("old"))).alias("delta"), F.sum("x").alias("total"))
+                    .agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x")).alias("delta"))
                     .first())
         x = nxt
-        if stats["delta"] <= tol * stats["total"]:
+        if stats["delta"] <= tol:
             break
     total = x.agg(F.sum("x")).first()[0]
     return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))
