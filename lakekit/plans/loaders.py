@@ -27,12 +27,14 @@ class CsvTableSpec:
     options: dict[str, str] = field(default_factory=dict)
 
 
-# Read options per tracker and telemetry export: the telemetry export doubles
-# quotes inside quoted fields, so its JSON payloads need the quote escape.
+# Read options per tracker and telemetry export.  The exports double quotes
+# inside quoted fields, so every file is read with the quote as its escape:
+# the telemetry payloads (JSON with commas and quotes) and free-text summaries
+# then stay in one field.
 SOURCE_TABLE_OPTIONS = {
-    "bugs": {},
-    "bugtracking": {},
-    "progress_status_lookup": {},
+    "bugs": {"escape": '"'},
+    "bugtracking": {"escape": '"'},
+    "progress_status_lookup": {"escape": '"'},
     "single_player_pond": {"escape": '"'},
 }
 
