@@ -134,6 +134,12 @@ def pass_type_by_touch_part(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked_distribution(typed_pass_events(spark, data_dir))
 
 
+def pass_type_touch_part_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass counts per payload type with one column per touch part (zeros where
+    a pair never occurs): the stacked histogram's table as a chart takes it."""
+    return stacked_distribution(typed_pass_events(spark, data_dir), wide=True).orderBy("shot_type")
+
+
 def inspect_event(pond: DataFrame, step: int, name: str = "pass") -> DataFrame:
     """The parsed payload of one event at a given step (first by player)."""
     return (pond.where((F.col("event_step") == F.lit(step)) & (F.col("event_name") == F.lit(name)))

@@ -216,3 +216,13 @@ def test_transitions_cross_day_boundaries_like_a_single_window(spark):
         if (a[2], a[3]) == (b[2], b[3]):
             want[(a[1], b[1])] = want.get((a[1], b[1]), 0) + 1
     assert got == want
+
+
+def test_wide_distribution_matches_the_long_one(spark, sf001):
+    wide = T.pass_type_touch_part_wide(spark, sf001)
+    long = {(r["shot_type"], r["touch_part"]): r["occurrences"] for r in T.pass_type_by_touch_part(spark, sf001).collect()}
+    parts = [c for c in wide.columns if c != "shot_type"]
+    for r in wide.collect():
+        for p in parts:
+            assert r[p] == long.get((r["shot_type"], p), 0)
+    assert sum(long.values()) == sum(r[p] for r in wide.collect() for p in parts)
