@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from lakekit.session import scratch_dir
@@ -40,16 +41,21 @@ def json_schema_of_sample(spark: SparkSession, text: str) -> str:
     return spark.range(1).select(F.schema_of_json(F.lit(text))).first()[0]
 
 
-def infer_json_schema(spark: SparkSession, docs: DataFrame, column: str) -> DataFrame:
+def infer_json_schema(spark: SparkSession, docs: DataFrame, column: str) -> StructType:
     """Infer a schema over every document of a text column.
 
-    The documents are staged as JSON lines in a scratch folder and read back by
+    The documents are staged as JSON lines in a new scratch folder and read by
     Spark's JSON source, so inference is a distributed job over all documents
     (not one sample).  Raw line breaks are replaced with blanks first; inside a
-    valid document they can only be whitespace.  Returns the inferred frame
-    (rows are the parsed documents) so callers can read its ``schema``.
+    valid document they can only be whitespace.  The scratch folder, made by
+    this call, is removed once the schema is known.
     """
     path = scratch_dir(spark, "json-inference")
     (docs.select(F.regexp_replace(F.col(column), "[\\r\\n]", " ").alias("value"))
          .write.mode("errorifexists").text(path + "/docs"))
-    return spark.read.option("samplingRatio", 1.0).json(path + "/docs")
+    try:
+        return spark.read.option("samplingRatio", 1.0).json(path + "/docs").schema
+    finally:
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

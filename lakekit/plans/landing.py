@@ -118,7 +118,7 @@ def record_schema(spark: SparkSession, lines: DataFrame) -> DataFrame:
     good = lines.where(is_json_object(F.col("record")))
     inferred = infer_json_schema(spark, good, "record")
     types = spark.createDataFrame(
-        [(f.name, f.dataType.simpleString()) for f in inferred.schema.fields if f.name != "_corrupt_record"],
+        [(f.name, f.dataType.simpleString()) for f in inferred.fields if f.name != "_corrupt_record"],
         "field_name string, data_type string")
     keys = (good.select("arrived_at", F.explode(F.array_distinct(F.json_object_keys("record"))).alias("field_name"))
                 .groupBy("field_name")

@@ -160,7 +160,7 @@ def payload_schema(spark: SparkSession, pond: DataFrame, name: str = "pass") ->
     docs = pond.where((F.col("event_name") == F.lit(name)) & is_json_object(F.col("event_params")))
     inferred = infer_json_schema(spark, docs, "event_params")
     types = spark.createDataFrame(
-        [(f.name, f.dataType.simpleString()) for f in inferred.schema.fields if f.name != "_corrupt_record"],
+        [(f.name, f.dataType.simpleString()) for f in inferred.fields if f.name != "_corrupt_record"],
         "field_name string, data_type string")
     counts = (docs.select(F.explode(F.array_distinct(F.json_object_keys("event_params"))).alias("field_name"))
                   .groupBy("field_name").agg(F.count(F.lit(1)).alias("present_count")))
