@@ -49,10 +49,15 @@ def status_code(col: Column) -> Column:
 def join_status_history(bugs: DataFrame, tracking: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every bug paired with each of its status changes and the change's name.
 
-    Left joins keep bugs without history (one row, history columns NULL).  The
-    status name comes from the lookup row of the *bug's* project whose id equals
-    the change's status text read as an integer.  The history's own key and
-    area columns are not repeated.
+    Bugs without history appear once with NULL history columns.  The status
+    name comes from the lookup row of the *bug's* project whose id equals the
+    change's status text read as an integer.  The history's own key and area
+    columns are not repeated.
+
+    Written as an inner join plus the bugs that have no history (an anti-join
+    against the distinct history keys), which equals the left outer join but
+    lets adaptive execution split a bug with a very long history across tasks;
+    the non-preserved side of an outer join cannot be split.
     """
     t = tracking.select(
         F.col("projectid").alias("_t_projectid"),
@@ -60,14 +65,20 @@ def join_status_history(bugs: DataFrame, tracking: DataFrame, lookup: DataFrame)
         "progress_status_id",
         "dateassigned",
     )
+    on = (bugs["projectid"] == t["_t_projectid"]) & (bugs["bugid"] == t["_t_bugid"])
+    matched = bugs.join(t, on, "inner").select(*bugs.columns, "progress_status_id", "dateassigned")
+    keys = tracking.select(F.col("projectid").alias("_t_projectid"), F.col("bugid").alias("_t_bugid")).distinct()
+    unmatched = (bugs.join(keys, (bugs["projectid"] == keys["_t_projectid"]) & (bugs["bugid"] == keys["_t_bugid"]),
+                           "left_anti")
+                     .select(*bugs.columns,
+                             F.lit(None).cast(t.schema["progress_status_id"].dataType).alias("progress_status_id"),
+                             F.lit(None).cast(t.schema["dateassigned"].dataType).alias("dateassigned")))
+    joined = matched.unionByName(unmatched)
     lk = lookup.select(
         F.col("projectid").alias("_l_projectid"),
         F.col("progressstatusid").alias("_l_statusid"),
         "progressstatusname",
     )
-    joined = bugs.join(
-        t, (bugs["projectid"] == t["_t_projectid"]) & (bugs["bugid"] == t["_t_bugid"]), "left"
-    )
     joined = joined.join(
         lk,
         (joined["projectid"] == lk["_l_projectid"])
