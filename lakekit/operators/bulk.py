@@ -15,7 +15,10 @@ A Parquet append is not transactional: use one writer per table.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql import functions as F
 
 SOURCE_FILE = "source_file"
@@ -81,8 +84,12 @@ def read_by_header(spark: SparkSession, headers: DataFrame, plain: dict[str, str
     for row in headers.collect():
         groups.setdefault(row["header"], []).append(plain[row["file_path"]])
     parts = []
-    for files in groups.values():
-        df = spark.read.options(**opts).csv(files)
+    for header, files in groups.items():
+        # The header is known, so the reader gets its all-text schema directly
+        # and only skips each file's first line instead of reading it again.
+        names = next(csv.reader([header], quotechar='"', doublequote=True))
+        schema = StructType([StructField(n, StringType(), True) for n in names])
+        df = spark.read.options(**opts).schema(schema).csv(files)
         parts.append(df.select(*[F.when(_nonempty(F.col(f"`{c}`")), F.col(f"`{c}`")).alias(c) for c in df.columns],
                                plain_path(F.col("_metadata.file_path")).alias(SOURCE_FILE)))
     if not parts:
