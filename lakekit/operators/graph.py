@@ -25,14 +25,15 @@ from lakekit.session import checkpoint_root
 
 def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight",
                       damping: float = 0.85, tol: float = 1e-6, max_iter: int = 1000,
-                      block: int = 10) -> DataFrame:
+                      block: int = 5) -> DataFrame:
     """Stationary PageRank of a weighted directed graph.
 
     ``rank(v) = (1-d)/N + d * (sum over u->v of rank(u) * w(u,v) / out_weight(u)
     + sum over nodes u without out-edges of rank(u) / N)``; ranks sum to 1.
     Iterates until no node's value changes by more than ``tol`` (relative)
-    over a block of iterations; with ten iterations per block the remaining
-    error of every node is then about a quarter of that.  Returns ``id, rank``.
+    over a block of iterations; with five iterations per block the remaining
+    error of every node is then no larger than about that change.  Short
+    blocks keep each planned query small.  Returns ``id, rank``.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
