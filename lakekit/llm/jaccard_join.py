@@ -106,29 +106,37 @@ def _describe(steps, percent: int):
     return run
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows arrive sorted by shingle and id: join each document to the first one with its shingle."""
-    key, first = None, None
-    for batch in batches:
-        k, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        if not len(k):
-            continue
-        heads = np.flatnonzero(np.append(True, k[1:] != k[:-1]))
-        lead = np.repeat(ids[heads], np.diff(np.append(heads, len(k))))
-        if k[0] == key:
-            lead[: heads[1] if len(heads) > 1 else len(k)] = first
-        key, first = k[-1], lead[-1]
-        apart = ids != lead
-        yield pa.record_batch({"u": ids[apart], "v": lead[apart]})
-
-
-def clusters(spark: SparkSession, sets: DataFrame, average: float) -> DataFrame:
+def _meetings(percent: int):
+    """Join documents that share a shingle to the first of them.
+
+    Rows arrive sorted by shingle and set size.  Where the next set is too large for the
+    one before it, no link can cross, so the documents after it start anew.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, size, first = None, 0, None
+        for batch in batches:
+            keys, sizes, ids = (c.to_numpy() for c in batch.columns)
+            if not len(keys):
+                continue
+            before_key = np.append(keys[0] if key is None else key, keys[:-1])
+            before_size = np.append(size, sizes[:-1])
+            anew = (keys != before_key) | (100 * before_size < percent * sizes)
+            heads = np.flatnonzero(anew)
+            span = np.cumsum(anew)
+            lead = np.append(ids[0] if first is None else first, ids[heads])[span]
+            key, size, first = keys[-1], sizes[-1], lead[-1]
+            apart = ids != lead
+            yield pa.record_batch({"u": ids[apart], "v": lead[apart]})
+    return run
+
+
+def clusters(spark: SparkSession, sets: DataFrame, average: float, percent: int = PERCENT) -> DataFrame:
     """``(id, component)``: documents joined by a leading shingle that they share."""
-    rows = sets.select(F.explode("leads").alias("key"), "doc_id")
+    rows = sets.select(F.explode("leads").alias("key"), "n_shingles", "doc_id")
     common = F.shiftright("key", 52) > int(frequency_steps(average + COMMON))
     anchors = rows.where(common).select(F.col("doc_id").alias("u"), (-F.abs(F.xxhash64("key")) - 2).alias("v"))
-    met = (rows.where(~common).repartition("key").sortWithinPartitions("key", "doc_id")
-           .mapInArrow(_meetings, "u long, v long"))
+    met = (rows.where(~common).repartition("key").sortWithinPartitions("key", "n_shingles", "doc_id")
+           .mapInArrow(_meetings(percent), "u long, v long"))
     return components(spark, met.union(anchors)).where("id >= 0")
 
 
@@ -258,7 +266,7 @@ def jaccard_groups(spark: SparkSession, docs: DataFrame, percent: int = PERCENT,
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
     first = stage(spark, first, "equal-sets")
     copies = first.where("doc_id != first_id").select(F.col("doc_id").alias("id"))
-    met = clusters(spark, described, float(counts.mean()))
+    met = clusters(spark, described, float(counts.mean()), percent)
     members = stage(spark, met.join(copies, "id", "left_anti"), "clusters")
     groups = components(spark, _links_in_clusters(spark, rows, members, percent))
     return first.join(groups, first["first_id"] == groups["id"], "left").select(
