@@ -2,9 +2,9 @@
 
 Features are the density of abusive words, how close they stand to a second-person
 pronoun, and the rates of capitals, exclamation marks and disguised spellings.  The
-abusive words themselves are learned from the labels.  A word counts once for each pair
-of neighbours it is seen with, so copies of one toxic text do not turn its harmless
-words into abuse.
+abusive words themselves are learned from the labels, and so are stems, since insults are
+inflected and compounded.  A word counts once for each pair of neighbours it is seen with,
+so copies of one toxic text do not turn its harmless words into abuse.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from lakekit.session import read_table
 
 #: Labelled documents that the model learns from, at most.  They are chosen by a hash of their id.
 MAX_LABELLED = 8_000
-#: Words in the lexicon, at most.
-MAX_LEXICON = 1_000
+#: Words and stems in the lexicon, at most.
+MAX_LEXICON = 2_000
+#: Letters that a stem has.
+STEM_LETTERS = range(3, 9)
 
 _WORD = re.compile(r"[^\W\d_]+")
 #: Letters with digits or signs between them, as in disguised words.
@@ -39,21 +41,36 @@ SECOND_PERSON = frozenset("you your yours yourself u tu te toi ton ta tes vous v
 FEATURES = ("abuse_per_word", "abuse_count", "abuse_kinds", "near_second_person", "capitals", "exclamations", "disguised")
 
 
-def features(text: str, lexicon: frozenset[str]) -> list[float]:
+class Lexicon:
+    """Abusive words, and stems that make longer words abusive."""
+
+    def __init__(self, words: frozenset[str] = frozenset(), stems: frozenset[str] = frozenset()):
+        self.words, self.stems = words, stems
+        self._heads = frozenset(s[:STEM_LETTERS[0]] for s in stems)
+
+    def hits(self, words: list[str]) -> list[int]:
+        """Places of the abusive words."""
+        n, heads, stems = STEM_LETTERS[0], self._heads, self.stems
+        found = [] if self.words.isdisjoint(words) else [i for i, w in enumerate(words) if w in self.words]
+        stemmed = [i for i, w in enumerate(words) if w[:n] in heads and any(w[:k] in stems for k in STEM_LETTERS if k < len(w))]
+        return sorted({*found, *stemmed}) if stemmed else found
+
+
+def features(text: str, lexicon: Lexicon) -> list[float]:
     """The dense features of one text, in the order of ``FEATURES``."""
     lower = text.lower()
     words = _WORD.findall(lower)
     n = max(len(words), 1)
-    hits = [] if lexicon.isdisjoint(words) else [i for i, w in enumerate(words) if w in lexicon]
+    hits = lexicon.hits(words)
     near = sum(1 for i in hits if not SECOND_PERSON.isdisjoint(words[max(0, i - 3):i + 4]))
-    odd = [t for t in _DISGUISED.findall(lower) if t.translate(_UNDISGUISE) in lexicon]
+    odd = [t for t in _DISGUISED.findall(lower) if t.translate(_UNDISGUISE) in lexicon.words]
     size = max(len(text), 1)
     capitals = sum(map(str.isupper, text)) / size if not text.islower() else 0.0
     return [len(hits) / n, math.log1p(len(hits)), float(len({words[i] for i in hits})), near / n, capitals,
             (text.count("!") + text.count("?")) / size, math.log1p(len(odd))]
 
 
-def _with_features(lexicon: frozenset[str]):
+def _with_features(lexicon: Lexicon):
     """Map task: the last column is the text, which its features replace."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,23 +85,27 @@ def _words_in_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             words = ["", *_WORD.findall((text or "").lower()), ""]
             seen = {(w, zlib.crc32(f"{a} {b}".encode())) for a, w, b in zip(words, words[1:], words[2:], strict=False)}
-            yield pa.record_batch([pa.array([w for w, _ in seen], pa.string()), pa.array([c for _, c in seen], pa.int64()),
-                                   pa.array([toxic] * len(seen), pa.int32())], ["word", "context", "toxic"])
+            stems = {(w[:k] + "-", c) for w, c in seen for k in STEM_LETTERS if k < len(w)}
+            yield pa.record_batch([pa.array([w for w, _ in (*seen, *stems)], pa.string()),
+                                   pa.array([c for _, c in (*seen, *stems)], pa.int64()),
+                                   pa.array([toxic] * len(seen | stems), pa.int32())], ["word", "context", "toxic"])
 
 
-def learn_lexicon(examples: DataFrame) -> frozenset[str]:
-    """Words that stand in toxic texts in at least five contexts, and nearly never in others."""
+def learn_lexicon(examples: DataFrame) -> Lexicon:
+    """Words and stems that stand in toxic texts in several contexts, and seldom in others."""
     contexts = (examples.select("toxic", "text").mapInArrow(_words_in_context, "word string, context long, toxic int")
                 .groupBy("word", "context").agg(F.min("toxic").alias("toxic")))
     counts = contexts.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
-    rows = counts.where((F.col("bad") >= 5) & (F.col("bad") >= 0.9 * F.col("n"))).orderBy(F.desc("bad"), "word").limit(MAX_LEXICON)
-    return frozenset(r["word"] for r in rows.collect())
+    stem, share = F.col("word").endswith("-"), F.col("bad") / F.col("n")
+    telling = F.when(stem, (F.col("bad") >= 12) & (share >= 0.65)).otherwise((F.col("bad") >= 5) & (share >= 0.9))
+    found = [r["word"] for r in counts.where(telling).orderBy(F.desc("bad"), "word").limit(MAX_LEXICON).collect()]
+    return Lexicon(frozenset(w for w in found if w[-1] != "-"), frozenset(w[:-1] for w in found if w[-1] == "-"))
 
 
 class ToxicityModel:
     """A lexicon, a tree ensemble and its calibration."""
 
-    def __init__(self, lexicon: frozenset[str], trees=None, calibration=None):
+    def __init__(self, lexicon: Lexicon, trees=None, calibration=None):
         self.lexicon, self.trees, self.calibration = lexicon, trees, calibration
 
     def score(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -125,7 +146,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, id_col: str = "
     examples = stage(spark, examples.select("toxic", (F.pmod("mixed", F.lit(3)) == 0).alias("calibrates"), "text"), "toxic-examples")
     kinds = {(r[0], r[1]) for r in examples.select("toxic", "calibrates").distinct().collect()}
     if len(kinds) < 4:
-        return ToxicityModel(frozenset())
+        return ToxicityModel(Lexicon())
     training, rest = examples.where("!calibrates"), examples.where("calibrates")
     lexicon = learn_lexicon(training)
     dense = "toxic int, features array<double>"
