@@ -36,6 +36,8 @@ SKETCH_SLOTS = 1 << 20
 CHUNK = 1 << 14
 #: Shingles counted this much above the average slot are common: their documents meet at an anchor.
 COMMON = 20_000
+#: Documents that share a shingle are paired up to this number; more are joined to the first of them.
+SHORT_RUN = 8
 #: Documents in one part of a cluster.
 TILE_ROWS = 1_000
 
@@ -106,38 +108,70 @@ def _describe(steps, percent: int):
     return run
 
 
+def shared_leads(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """How many leading shingles two sets of these sizes share at least if they reach the threshold."""
+    overlap = -(-percent * (a + b) // (100 + percent))
+    return np.maximum(1, overlap + 1 + (-percent * np.maximum(a, b)) // 100)
+
+
 def _meetings(percent: int):
-    """Join documents that share a shingle to the first of them.
+    """Pairs of documents that may link, from rows sorted by shingle and set size.
 
-    Rows arrive sorted by shingle and set size.  Where the next set is too large for the
-    one before it, no link can cross, so the documents after it start anew.
+    A run holds the documents of one shingle; it ends where the next set is too large for
+    the one before it, since no link can cross.  Short runs give all their pairs, with the
+    number of shingles that the pair has to share.  In a longer run, every document is
+    joined to the first one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, size, first = None, 0, None
-        for batch in batches:
-            keys, sizes, ids = (c.to_numpy() for c in batch.columns)
-            if not len(keys):
-                continue
-            before_key = np.append(keys[0] if key is None else key, keys[:-1])
-            before_size = np.append(size, sizes[:-1])
-            anew = (keys != before_key) | (100 * before_size < percent * sizes)
+        key, size, first = None, 0, None  # a long run that goes on
+        held = (np.empty(0, np.int64),) * 3  # a short run that may go on
+
+        def pairs(keys, sizes, ids, final: bool):
+            nonlocal key, size, first, held
+            anew = np.ones(len(keys), bool)
+            anew[1:] = (keys[1:] != keys[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])
+            if key is not None:
+                anew[0] = keys[0] != key or 100 * size < percent * sizes[0]
             heads = np.flatnonzero(anew)
-            span = np.cumsum(anew)
-            lead = np.append(ids[0] if first is None else first, ids[heads])[span]
-            key, size, first = keys[-1], sizes[-1], lead[-1]
-            apart = ids != lead
-            yield pa.record_batch({"u": ids[apart], "v": lead[apart]})
+            lengths = np.diff(np.append(heads, len(keys)))
+            head, length = (np.repeat(x, lengths) for x in (heads, lengths))
+            head, length = np.append(np.full(len(keys) - len(head), -1), head), np.append(np.full(len(keys) - len(length), SHORT_RUN + 1), length)
+            lead = np.where(head < 0, -1 if first is None else first, ids[head])
+            long = (length > SHORT_RUN) & (lead != ids)
+            us, vs, needs = [ids[long]], [lead[long]], [np.zeros(long.sum(), np.int64)]
+            end = len(keys)
+            if length[-1] > SHORT_RUN:
+                key, size, first = keys[-1], sizes[-1], lead[-1]
+            else:
+                key, first = None, None
+                end = end if final else int(head[-1])
+            held = tuple(x[end:] for x in (keys, sizes, ids))
+            for step in range(1, SHORT_RUN):
+                a = np.flatnonzero((length[:end - step] <= SHORT_RUN) & (head[:end - step] == head[step:end])) if end > step else held[0][:0]
+                a = a[100 * sizes[a] >= percent * sizes[a + step]]
+                us.append(ids[a])
+                vs.append(ids[a + step])
+                needs.append(shared_leads(sizes[a], sizes[a + step], percent))
+            u, v = np.concatenate(us), np.concatenate(vs)
+            return pa.record_batch({"u": np.maximum(u, v), "v": np.minimum(u, v), "need": np.concatenate(needs)})
+
+        for batch in batches:
+            if len(batch):
+                yield pairs(*(np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns, strict=True)), False)
+        if len(held[0]):
+            yield pairs(*held, True)
     return run
 
 
 def clusters(spark: SparkSession, sets: DataFrame, average: float, percent: int = PERCENT) -> DataFrame:
-    """``(id, component)``: documents joined by a leading shingle that they share."""
+    """``(id, component)``: documents joined by as many leading shingles as a link needs."""
     rows = sets.select(F.explode("leads").alias("key"), "n_shingles", "doc_id")
     common = F.shiftright("key", 52) > int(frequency_steps(average + COMMON))
     anchors = rows.where(common).select(F.col("doc_id").alias("u"), (-F.abs(F.xxhash64("key")) - 2).alias("v"))
     met = (rows.where(~common).repartition("key").sortWithinPartitions("key", "n_shingles", "doc_id")
-           .mapInArrow(_meetings(percent), "u long, v long"))
-    return components(spark, met.union(anchors)).where("id >= 0")
+           .mapInArrow(_meetings(percent), "u long, v long, need long")
+           .groupBy("u", "v").agg(F.min("need").alias("need"), F.count(F.lit(1)).alias("shared")).where("shared >= need"))
+    return components(spark, met.select("u", "v").union(anchors)).where("id >= 0")
 
 
 class Tile:
