@@ -109,9 +109,7 @@ def main_text(page: str, weights: Mapping[str, float], tag_weight: float = -0.05
     found = list(blocks(page))
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
     for i, b in enumerate(found):
-        word = weights.get(b.kind, -2.0 if b.side else 0.5)
-        if b.side:
-            word = min(word, -0.1)
+        word = 0.0 if b.side else weights.get(b.kind, 0.5)  # furniture is left out, so it need not end a run
         score = b.words * word + b.tags * tag_weight
         if total <= 0:
             total, start = 0.0, i
