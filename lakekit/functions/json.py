@@ -21,7 +21,7 @@ PASS_PAYLOAD_DDL = (
 def is_json_object(col: Column) -> Column:
     """True when the text is one complete JSON object (never NULL)."""
     return F.coalesce(
-        F.json_object_keys(col).isNotNull() & F.rtrim(col).endswith("}"), F.lit(False)
+        F.json_object_keys(col).isNotNull() & (F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1), F.lit(False)
     )
 
 

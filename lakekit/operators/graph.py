@@ -33,7 +33,8 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
     Iterates until no node's value changes by more than ``tol`` (relative)
     over a block of iterations; with five iterations per block the remaining
     error of every node is then no larger than about that change.  Short
-    blocks keep each planned query small.  Returns ``id, rank``.
+    blocks keep each planned query small.  Returns ``id, rank``; raises if
+    ``max_iter`` iterations do not settle the ranks.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -72,5 +73,7 @@ def weighted_pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weig
         x = nxt
         if stats["delta"] <= tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle to {tol} within {max_iter} iterations")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))

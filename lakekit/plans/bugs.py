@@ -40,7 +40,7 @@ def status_code(col: Column) -> Column:
     """The status text read as an integer code, ignoring surrounding blanks;
     NULL for NULL, empty, 'NULL' or any other non-integer text (never an error)."""
     t = F.trim(col)
-    return F.when(t.rlike("^[+-]?[0-9]{1,18}$"), t.cast("bigint"))
+    return F.when(t.rlike("^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
 # ---------------------------------------------------------------- joined view
@@ -494,9 +494,9 @@ PRIORITY_LEVELS = {"critical": 1, "high": 2, "medium": 3, "low": 4}
 def priority_level(col: Column) -> Column:
     """'N - Name' gives N; otherwise the trimmed word compared without case."""
     t = F.trim(col)
-    numbered = t.rlike("^[0-9]{1,9} - ")
+    numbered = t.rlike("^[0-9]+ - ")
     word = F.lower(t)
-    level = F.when(numbered, F.regexp_extract(t, "^([0-9]{1,9}) - ", 1).cast("int"))
+    level = F.when(numbered, F.regexp_extract(t, "^([0-9]+) - ", 1).try_cast("int"))
     for name, n in PRIORITY_LEVELS.items():
         level = level.when(word == F.lit(name), F.lit(n))
     return level

@@ -16,7 +16,7 @@ from lakekit.operators.tables import (
 from lakekit.plans import bugs as bug_plans
 from lakekit.plans.catalog import top_by_average
 from lakekit.session import use_utc
-from lakekit.sources.files import csv_scan, uri_scan
+from lakekit.sources.files import NO_TEXT, csv_scan, uri_scan
 
 
 @dataclass(frozen=True)
@@ -74,7 +74,8 @@ def catalog_etl(spark: SparkSession, source_uri: str, summary_table: str, parque
             raise FileExistsError(f"output {path} already exists; nothing written")
     if spark.catalog.tableExists(summary_table):
         raise FileExistsError(f"table {summary_table} already exists; nothing written")
-    products = uri_scan(spark, source_uri, "csv", storage_options, header="true", inferSchema="true")
+    products = uri_scan(spark, source_uri, "csv", storage_options, header="true", inferSchema="true",
+                        escape='"', nullValue=NO_TEXT)
     for old, new in (renames or {"Category": "BikeCategory"}).items():
         products = products.withColumnRenamed(old, new)
     summary = top_by_average(products, "ProductName", "ListPrice", k)
@@ -97,14 +98,15 @@ def read_remote_products(spark: SparkSession, uri: str, storage_options: dict[st
 
 def qualified_table_read(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE,
                          table: str = "bugs") -> DataFrame:
-    """Register the bugs table in a named database of the current catalog (its
+    """Register the bugs table, under a name of its own, in a database of the current catalog (its
     files are used in place) and read it back as ``catalog.database.table``
     with every part quoted."""
     use_utc(spark)
     ensure_database(spark, database)
-    register_table(spark, f"{quote(database)}.{quote(table)}", f"{data_dir.rstrip('/')}/{table}.parquet")
+    name = f"{table}_in_place"
+    register_table(spark, f"{quote(database)}.{quote(name)}", f"{data_dir.rstrip('/')}/{table}.parquet")
     catalog = spark.catalog.currentCatalog()
-    return spark.table(quote(catalog, database.upper(), table.upper()))
+    return spark.table(quote(catalog, database.upper(), name.upper()))
 
 
 def bug_history_table_refresh(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE,

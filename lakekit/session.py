@@ -47,7 +47,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
     path = f"{checkpoint_root(spark)}/lakekit/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
+    if path.startswith("file:") or ("://" not in path and spark.sparkContext.master.startswith("local")):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
 

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: A null marker that no file holds: then an empty field reads as NULL and quoted empty text as "".
+NO_TEXT = "\u0001"
+
+
 def csv_scan(spark: SparkSession, path: str, header: bool = True, sep: str = ",", schema: str | None = None,
              **options: str) -> DataFrame:
     """Delimited text with names from the header and inferred types (or a
-    declared schema).  Values are kept as written: no trimming, and only empty
-    fields read as NULL."""
+    declared schema).  Values are kept as written: no trimming, only empty
+    fields read as NULL, and quoted empty text stays empty text."""
     r = (spark.read.option("header", header).option("sep", sep)
-         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("nullValue", NO_TEXT))
     r = r.schema(schema) if schema else r.option("inferSchema", True)
     return r.options(**options).csv(path)
 
