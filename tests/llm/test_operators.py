@@ -163,7 +163,7 @@ def test_main_text_leaves_page_furniture_out():
 
 def test_toxicity_learns_words_and_scores_every_row(spark):
     rng = random.Random(2)
-    plain = [f"calm{i}" for i in range(50)]
+    plain = [a + b + "lm" for a in "bcdfghj" for b in "aeiou"]
     rows = []
     for i in range(400):
         words = [rng.choice(plain) for _ in range(30)]
