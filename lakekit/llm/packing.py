@@ -94,7 +94,7 @@ def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, width: int = WIDT
                                           "sequence_id long, offset long, ids binary")
 
 
-def _join_pieces(width: int, pad_id: int):
+def _join_pieces():
     """Map task: whole sequences as they fill up; first and last ones may be boundary records."""
     schema = pa.schema([("sequence_id", pa.int64()), ("offset", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                         ("ids", pa.binary())])
@@ -125,7 +125,7 @@ def sequences(pieces: DataFrame, width: int = WIDTH, pad_id: int = END_ID) -> Da
     ``pad_id`` unless its length is a power of two.
     """
     runs = pieces.select("doc_id", "sequence_id", "offset", "ids").mapInArrow(
-        _join_pieces(width, pad_id), "sequence_id long, offset long, doc_ids array<long>, ids binary")
+        _join_pieces(), "sequence_id long, offset long, doc_ids array<long>, ids binary")
     full = F.octet_length("ids") == 4 * width
     boundary = (runs.where(~full).groupBy("sequence_id")
                 .agg(F.sort_array(F.collect_list(F.struct("offset", "doc_ids", "ids"))).alias("runs")))  # width ids at most
