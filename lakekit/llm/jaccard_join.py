@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakekit.llm.components import components
+from lakekit.llm.id_filter import rows_listed, rows_not_listed
 from lakekit.llm.shingles import shingle_sets
 from lakekit.llm.staging import stage
 from lakekit.session import read_table
@@ -242,8 +243,10 @@ def _links_in_clusters(spark: SparkSession, docs: DataFrame, members: DataFrame,
     parts = F.ceil(F.col("members") / TILE_ROWS).cast("int")
     placed = members.join(sizes, "component").select("id", "component", parts.alias("parts"),
                                                      F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"))
-    texts = stage(spark, docs.join(placed, docs["doc_id"] == placed["id"]).select("id", "component", "parts", "part", "text"),
-                  "cluster-texts")
+    placed = stage(spark, placed, "cluster-parts")
+    clustered = rows_listed(spark, docs, "doc_id", placed.select("id"))  # so that no other text is shuffled
+    texts = stage(spark, clustered.join(placed, clustered["doc_id"] == placed["id"]).select(
+        "id", "component", "parts", "part", "text"), "cluster-texts")
     schema = "u long, v long"
     inside = texts.select("component", "part", "id", F.col("id").alias("label"), F.lit(True).alias("asks"), "text")
     links = stage(spark, inside.groupBy("component", "part").applyInArrow(_compare(percent), schema), "links")
@@ -300,8 +303,8 @@ def jaccard_groups(spark: SparkSession, docs: DataFrame, percent: int = PERCENT,
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
     first = stage(spark, first, "equal-sets")
     copies = first.where("doc_id != first_id").select(F.col("doc_id").alias("id"))
-    met = clusters(spark, described, float(counts.mean()), percent)
-    members = stage(spark, met.join(copies, "id", "left_anti"), "clusters")
+    distinct = rows_not_listed(spark, described, "doc_id", copies)
+    members = stage(spark, clusters(spark, distinct, float(counts.mean()), percent), "clusters")
     groups = components(spark, _links_in_clusters(spark, rows, members, percent))
     return first.join(groups, first["first_id"] == groups["id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))

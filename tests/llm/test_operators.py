@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lakekit.llm import (exact_dedup, extraction, jaccard_join, mixing, near_vectors, packing, token_files, toxicity,
+from lakekit.llm import (exact_dedup, extraction, id_filter, jaccard_join, mixing, near_vectors, packing, token_files, toxicity,
                          url_rules, warc)
 from lakekit.llm.token_pieces import PieceEncoder, tokenizer_path
 
@@ -184,3 +184,14 @@ def test_empty_tables(spark):
     for df in (exact_dedup.exact_duplicates(spark, docs), jaccard_join.jaccard_groups(spark, docs), mixing.mix(spark, docs),
                packing.pack(spark, docs, path), extraction.extract(spark, pages), url_rules.judge_urls(spark, pages)):
         assert df.count() == 0
+
+
+@pytest.mark.parametrize("table_rows", [1 << 19, 1])
+def test_rows_are_picked_and_dropped_by_id(spark, table_rows, monkeypatch):
+    monkeypatch.setattr(id_filter, "TABLE_ROWS", table_rows)  # one row of bits is full at once
+    rows = spark.createDataFrame([(i if i else None, "t", 1) for i in range(400)] + [(7, "again", 2)], "id long, at string, bits int")
+    ids = spark.createDataFrame([(i,) for i in range(0, 900, 7)] + [(7,), (None,)], "id long")
+    got = sorted(r["id"] for r in id_filter.rows_listed(spark, rows, "id", ids).collect())
+    assert got == sorted([*range(7, 400, 7), 7])
+    rest = [r["id"] for r in id_filter.rows_not_listed(spark, rows, "id", ids).collect()]
+    assert rest.count(None) == 1 and sorted(filter(None, rest)) == [i for i in range(400) if i % 7]
