@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.llm.exact_dedup import exact_duplicates
+from lakekit.llm.id_filter import rows_not_listed
 from lakekit.llm.jaccard_join import jaccard_groups
 from lakekit.llm.mixing import mix
 from lakekit.llm.packing import pack
@@ -22,26 +23,20 @@ from lakekit.llm.toxicity import fit
 from lakekit.session import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is not in the one column of ``ids``; rows without an id stay."""
-    dropped = ids.toDF("dropped_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labels table, does not reject."""
     model = fit(spark, docs, read_table(spark, data_dir, "labels"))
-    return _without(docs, model.score(docs, "doc_id", "text").where("score >= 0.5").select("doc_id"))
+    return rows_not_listed(spark, docs, "doc_id", model.score(docs, "doc_id", "text").where("score >= 0.5").select("doc_id"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each set with identical text."""
-    return _without(docs, exact_duplicates(spark, docs).where("not kept").select("doc_id"))
+    return rows_not_listed(spark, docs, "doc_id", exact_duplicates(spark, docs).where("not kept").select("doc_id"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that is connected by similar word shingles."""
-    return _without(docs, jaccard_groups(spark, docs).where("doc_id != component_id").select("doc_id"))
+    return rows_not_listed(spark, docs, "doc_id", jaccard_groups(spark, docs).where("doc_id != component_id").select("doc_id"))
 
 
 def order_by_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
