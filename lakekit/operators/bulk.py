@@ -139,12 +139,14 @@ def _hadoop_exists(spark: SparkSession, path: str) -> bool:
 
 
 def bulk_load(spark: SparkSession, table: str, source: str, location: str,
-              csv_options: dict[str, str] | None = None, column_types: dict[str, str] | None = None) -> DataFrame:
+              csv_options: dict[str, str] | None = None, column_types: dict[str, str] | None = None,
+              other_type: str | None = None) -> DataFrame:
     """Load the delimited files under ``source`` that the table does not hold yet.
 
     The first load creates the table at ``location``.  ``column_types`` declares
-    the type of named columns; other columns get the narrowest type that holds
-    their values.  Values that a declared or existing column type cannot hold
+    the type of named columns and ``other_type`` that of all others; without it they
+    get the narrowest type that holds their values.  A column without values keeps its
+    type, or is text if it is new.  Values that a declared or existing column type cannot hold
     stop the load before anything is written.  Returns the table.
     """
     if _hadoop_exists(spark, location.rstrip("/") + "/_spark_metadata"):
@@ -161,14 +163,19 @@ def bulk_load(spark: SparkSession, table: str, source: str, location: str,
     rows = read_by_header(spark, file_headers(spark, list(plain.values())), plain, csv_options).cache()
     data_cols = [c for c in rows.columns if c != SOURCE_FILE]
     incoming = infer_text_types(rows, data_cols)
-    for c, t in (column_types or {}).items():
-        if c in incoming:
+    current = {f.name: f.dataType.simpleString() for f in spark.table(table).schema.fields} if exists else {}
+    filled = rows.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in data_cols]).first()
+    declared = {c: (column_types or {}).get(c, other_type) for c in data_cols}
+    for c, n in zip(data_cols, filled, strict=True):
+        if n == 0:
+            incoming[c] = current.get(c) or declared[c] or "string"
+    for c, t in declared.items():
+        if t is not None:
             if merge_type(t, incoming[c]) != t:
                 rows.unpersist()
                 raise TypeError(f"column {c!r} holds {incoming[c]} values that its declared type {t} cannot hold")
             incoming[c] = t
 
-    current = {f.name: f.dataType.simpleString() for f in spark.table(table).schema.fields} if exists else {}
     target: dict[str, str] = {}
     for c, t in incoming.items():
         have = current.get(c)

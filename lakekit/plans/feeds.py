@@ -70,11 +70,11 @@ def feed_schema(spark: SparkSession, source: str) -> DataFrame:
     return merged_schema(spark, source)
 
 
-# Declared column types of the catalog table; prices stay text as written,
+# Columns of the catalog table that are not text; prices stay text as written,
 # because some drops carry prices that are not numbers.
-CATALOG_TYPES = {"ProductID": "bigint", "ListPrice": "string", "Discontinued": "boolean"}
+CATALOG_TYPES = {"ProductID": "bigint", "Discontinued": "boolean"}
 
 
 def load_catalog_drops(spark: SparkSession, source: str, table: str, location: str) -> DataFrame:
     """Load new drop files under ``source`` into ``table`` (created on first use)."""
-    return bulk_load(spark, table, source, location, column_types=CATALOG_TYPES)
+    return bulk_load(spark, table, source, location, column_types=CATALOG_TYPES, other_type="string")

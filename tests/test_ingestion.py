@@ -139,3 +139,28 @@ def test_audit_keeps_the_three_earliest_batches(spark, tmp_dir):
     rows = ingest.ingest_audit(spark.table(t)).collect()
     assert [r["record_count"] for r in rows] == [1, 2, 3]
     assert rows[0]["max_sourcefile"].endswith("f0.json")
+
+
+def test_fractions_in_a_whole_number_field_widen_the_table(spark, tmp_dir):
+    tables.ensure_database(spark)
+    src, state, t = f"{tmp_dir}/landing", f"{tmp_dir}/state", f"lakekit.{name()}"
+    write(f"{src}/a.json", '{"id":"1","v":1,"net":{"rtt":5}}\n')
+    ingest.ingest_increment(spark, src, t, state)
+    first = spark.table(t).first()["processingtime"]
+    write(f"{src}/b.json", '{"id":"2","v":2.5,"net":{"rtt":0.5,"type":"x"}}\n')
+    out = ingest.ingest_increment(spark, src, t, state)
+    write(f"{src}/c.json", '{"id":"3","v":3}\n')
+    out = ingest.ingest_increment(spark, src, t, state)
+    rows = sorted((r["id"], r["v"], r["net"] and tuple(r["net"])) for r in out.collect())
+    assert rows == [("1", 1.0, (5.0, None)), ("2", 2.5, (0.5, "x")), ("3", 3.0, None)]
+    assert out.where("id = '1'").first()["processingtime"] == first  # kept, not ingested again
+
+
+def test_bulk_load_keeps_columns_without_values_open(spark, tmp_dir):
+    tables.ensure_database(spark)
+    src, t = f"{tmp_dir}/drops", f"lakekit.{name()}"
+    write(f"{src}/1.csv", "a,note,flag\n1,,true\n")
+    bulk.bulk_load(spark, t, src, f"{tmp_dir}/table")
+    write(f"{src}/2.csv", "a,note,flag\n2,text,\n")
+    out = bulk.bulk_load(spark, t, src, f"{tmp_dir}/table")
+    assert sorted((r["a"], r["note"], r["flag"]) for r in out.collect()) == [(1, None, True), (2, "text", None)]
