@@ -9,13 +9,19 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: A blank between white space on both sides: there the split depends on the neighbours.
 _LOOSE_BLANK = re.compile(r"\s (?:\s|\Z)")
+#: Where a text with loose blanks can still be split.
+_FIRM_BLANK = re.compile(r"(?<=\S) (?=\S)")
+#: Put between words that are encoded together: the first of these that is one token by itself.
+_MARKS = ("\n", " \x01")
+#: Words that cannot hold or disturb a mark.
+_PLAIN = re.compile(r"[^\s\x01]+").fullmatch
 
 _ENCODERS: dict[str, "PieceEncoder"] = {}
 
@@ -34,31 +40,39 @@ class PieceEncoder:
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._known: dict[str, bytes] = {}
         self._max = max_pieces
+        marks = [(m, self._tokenizer.encode(m, add_special_tokens=False).ids) for m in _MARKS]
+        self._mark = next(((m, ids[0]) for m, ids in marks if len(ids) == 1), None)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids after a blank.  One call for many words costs half as much as a call each."""
+        plain = [w for w in words if _PLAIN(w)] if self._mark else []
+        for i in range(0, len(plain), 500):
+            part = plain[i:i + 500]
+            joined = "".join([f" {w}{self._mark[0]}" for w in part])
+            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+            ends = (np.flatnonzero(ids == self._mark[1]) * 4).tolist()
+            data = ids.tobytes()
+            yield from zip(part, [data[a:b] for a, b in zip([0, *[e + 4 for e in ends[:-1]]], ends, strict=True)], strict=True)
+        other = [w for w in words if not _PLAIN(w)] if self._mark else words
+        yield from zip(other, self._encode([" " + w for w in other]), strict=True)
+
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        split, loose = [], {}
-        for i, text in enumerate(texts):
-            if _LOOSE_BLANK.search(text):
-                loose[i] = text
-                split.append([])
-            else:
-                first, *rest = text.split(" ")
-                split.append(rest)
-                if first:
-                    loose[i] = first  # no blank before it, so it may have other ids
-        whole = dict(zip(loose, self._encode(list(loose.values())), strict=True))
+        firsts, split = [], []
+        for text in texts:
+            first, *rest = _FIRM_BLANK.split(text) if _LOOSE_BLANK.search(text) else text.split(" ")
+            firsts.append(first)  # no blank before it, so it may have other ids
+            split.append(rest)
         if len(self._known) > self._max:
             self._known.clear()
-        missing = [p for p in set().union(*split) if p not in self._known] if split else []
+        missing = [p for p in set().union(*split) if p not in self._known]
         for i in range(0, len(missing), 20_000):
-            part = missing[i:i + 20_000]
-            self._known.update(zip(part, self._encode([" " + p for p in part]), strict=True))
+            self._known.update(self._encode_words(missing[i:i + 20_000]))
         ids = self._known.__getitem__
-        return [whole.get(i, b"") + b"".join(map(ids, pieces)) for i, pieces in enumerate(split)]
+        return [first + b"".join(map(ids, pieces)) for first, pieces in zip(self._encode(firsts), split, strict=True)]
 
 
 def encoder(path: str) -> PieceEncoder:
