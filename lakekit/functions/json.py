@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
-from lakekit.session import scratch_dir
-
 # Declared schema of a pass event's payload (15 fields), as the telemetry
 # analysis declares it, fields in this order.
 PASS_PAYLOAD_DDL = (
@@ -41,21 +38,23 @@ def json_schema_of_sample(spark: SparkSession, text: str) -> str:
     return spark.range(1).select(F.schema_of_json(F.lit(text))).first()[0]
 
 
-def infer_json_schema(spark: SparkSession, docs: DataFrame, column: str) -> StructType:
-    """Infer a schema over every document of a text column.
+def _type_name(schema: Column) -> Column:
+    """A variant's schema text as a Spark type: fractions are double, mixed or missing values string."""
+    names = {r"DECIMAL\(\d+, ?\d+\)": "double", "VOID|VARIANT": "string", "OBJECT": "struct"}
+    for name, plain in (names | {t: t.lower() for t in ("ARRAY", "BIGINT", "BOOLEAN", "DOUBLE", "STRING")}).items():
+        schema = F.regexp_replace(schema, rf"(^|<|: )(?:{name})(?=[<>,]|$)", f"$1{plain}")
+    return F.regexp_replace(schema, "([:,]) ", "$1")
+
+
+def json_fields(docs: DataFrame, column: str, **aggregates: Column) -> DataFrame:
+    """``(field_name, data_type, ...)``: every top-level key of the JSON objects in a text column.
 
-    The documents are staged as JSON lines in a new scratch folder and read by
-    Spark's JSON source, so inference is a distributed job over all documents
-    (not one sample).  Raw line breaks are replaced with blanks first; inside a
-    valid document they can only be whitespace.  The scratch folder, made by
-    this call, is removed once the schema is known.
+    The type holds the key's values in all documents, and keys that differ in case stay
+    apart.  ``aggregates`` are computed per key over the documents that hold it.  One
+    scan does all of it.
     """
-    path = scratch_dir(spark, "json-inference")
-    (docs.select(F.regexp_replace(F.col(column), "[\\r\\n]", " ").alias("value"))
-         .write.mode("errorifexists").text(path + "/docs"))
-    try:
-        return spark.read.option("samplingRatio", 1.0).json(path + "/docs").schema
-    finally:
-        jvm = spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    keys = F.explode(F.array_distinct(F.json_object_keys(column))).alias("field_name")
+    held = docs.select("*", F.from_json(column, "map<string,variant>").alias("_values")).select("*", keys)
+    return (held.withColumn("_value", F.try_element_at("_values", F.col("field_name"))).groupBy("field_name")
+                .agg(_type_name(F.expr("schema_of_variant_agg(_value)")).alias("data_type"),
+                     *[c.alias(name) for name, c in aggregates.items()]))

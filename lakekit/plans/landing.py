@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakekit.functions.json import infer_json_schema, is_blank, is_json_object
+from lakekit.functions.json import is_blank, is_json_object, json_fields
 from lakekit.functions.times import utc_day_of_millis
 from lakekit.operators.tables import ensure_database, reload_table, table_location
 from lakekit.session import checkpoint_root, read_table, use_utc
@@ -111,24 +111,17 @@ def landing_quarantine(spark: SparkSession, data_dir: str, database: str = "lake
     return reload_table(bad, f"{database}.landing_quarantine", table_location(spark, "landing_quarantine", database))
 
 
-def record_schema(spark: SparkSession, lines: DataFrame) -> DataFrame:
+def record_schema(lines: DataFrame) -> DataFrame:
     """Per top-level field of well-formed records: inferred type (Spark DDL,
     struct fields sorted, the wider type where records disagree), records
     holding it, and the earliest arrival of a file holding it."""
     good = lines.where(is_json_object(F.col("record")))
-    inferred = infer_json_schema(spark, good, "record")
-    types = spark.createDataFrame(
-        [(f.name, f.dataType.simpleString()) for f in inferred.fields if f.name != "_corrupt_record"],
-        "field_name string, data_type string")
-    keys = (good.select("arrived_at", F.explode(F.array_distinct(F.json_object_keys("record"))).alias("field_name"))
-                .groupBy("field_name")
-                .agg(F.count(F.lit(1)).alias("record_count"), F.min("arrived_at").alias("first_seen")))
-    return keys.join(types, "field_name", "left").select("field_name", "data_type", "record_count", "first_seen")
+    return json_fields(good, "record", record_count=F.count(F.lit(1)), first_seen=F.min("arrived_at"))
 
 
 def landing_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema of all landed records, fields of later files included."""
-    return record_schema(spark, _landing(spark, data_dir))
+    return record_schema(_landing(spark, data_dir))
 
 
 def late_records(lines: DataFrame, late_after_hours: float = 24.0) -> DataFrame:

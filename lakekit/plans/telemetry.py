@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.functions.json import PASS_PAYLOAD_DDL, infer_json_schema, is_blank, is_json_object, text_field
+from lakekit.functions.json import PASS_PAYLOAD_DDL, is_blank, is_json_object, json_fields, text_field
 from lakekit.functions.text import clean_kind
 from lakekit.operators.tables import reload_table, table_location
 from lakekit.session import read_table, use_utc
@@ -154,22 +154,16 @@ def describe_parsed_passes(spark: SparkSession, data_dir: str, view: str = "sing
     return spark.sql(f"DESCRIBE {view}")
 
 
-def payload_schema(spark: SparkSession, pond: DataFrame, name: str = "pass") -> DataFrame:
+def payload_schema(pond: DataFrame, name: str = "pass") -> DataFrame:
     """Per top-level payload key of well-formed payloads of one event name: the
     inferred type over every payload (Spark DDL) and how many payloads hold it."""
     docs = pond.where((F.col("event_name") == F.lit(name)) & is_json_object(F.col("event_params")))
-    inferred = infer_json_schema(spark, docs, "event_params")
-    types = spark.createDataFrame(
-        [(f.name, f.dataType.simpleString()) for f in inferred.fields if f.name != "_corrupt_record"],
-        "field_name string, data_type string")
-    counts = (docs.select(F.explode(F.array_distinct(F.json_object_keys("event_params"))).alias("field_name"))
-                  .groupBy("field_name").agg(F.count(F.lit(1)).alias("present_count")))
-    return counts.join(types, "field_name", "left").select("field_name", "data_type", "present_count")
+    return json_fields(docs, "event_params", present_count=F.count(F.lit(1)))
 
 
 def payload_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass payload schema inferred from every payload."""
-    return payload_schema(spark, _pond(spark, data_dir))
+    return payload_schema(_pond(spark, data_dir))
 
 
 # ------------------------------------------------------------- validation
