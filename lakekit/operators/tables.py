@@ -1,12 +1,15 @@
 """Table and file sinks, views and catalog operations.
 
 Persistent tables are Parquet.  Jobs that own a table give it an explicit
-location under the shared checkpoint folder, so the table outlives the session
-catalog and can be re-registered later (``register_table``).
+location, so the table outlives the session catalog and can be re-registered later
+(``register_table``).  ``spark.lakekit.tables.dir`` names the folder for them; without
+it they lie under the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakekit.session import checkpoint_root
@@ -14,21 +17,26 @@ from lakekit.session import checkpoint_root
 DEFAULT_DATABASE = "lakekit"
 
 
+def tables_root(spark: SparkSession) -> str:
+    """The shared folder that holds databases and job-owned tables."""
+    return (spark.conf.get("spark.lakekit.tables.dir", None) or f"{checkpoint_root(spark)}/lakekit").rstrip("/")
+
+
 def quote(*parts: str) -> str:
     """A dotted name with every part back-quoted (names may hold blanks)."""
     return ".".join("`" + p.replace("`", "``") + "`" for p in parts)
 
 
 def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE, location: str | None = None) -> str:
-    """Create the database if needed (placed under the checkpoint folder)."""
-    loc = location or f"{checkpoint_root(spark)}/lakekit/warehouse/{database}.db"
+    """Create the database if needed (placed under ``tables_root``)."""
+    loc = location or f"{tables_root(spark)}/warehouse/{database}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)} LOCATION '{loc}'")
     return database
 
 
 def table_location(spark: SparkSession, name: str, database: str = DEFAULT_DATABASE) -> str:
     """The folder a job-owned table lives in."""
-    return f"{checkpoint_root(spark)}/lakekit/tables/{database}/{name}"
+    return f"{tables_root(spark)}/tables/{database}/{name}"
 
 
 def save_table(df: DataFrame, name: str, location: str | None = None) -> None:
@@ -46,15 +54,17 @@ def save_query_result(spark: SparkSession, sql: str, name: str, location: str |
 
 
 def reload_table(df: DataFrame, name: str, location: str) -> DataFrame:
-    """Fully replace a Parquet table and its folder with ``df``.
+    """Replace a Parquet table with ``df``, which may read the table itself.
 
-    Safe to rerun, including over a folder left by an earlier session whose
-    catalog entry is gone: the table is dropped from the catalog and the
-    write overwrites the folder.  Returns the persisted table.
+    The rows go to a new folder under ``location``, and only then does the table switch
+    to it, so a failed write leaves the old table as it was.  Folders of earlier
+    versions stay until their owner removes them.  Returns the persisted table.
     """
     spark = df.sparkSession
+    version = f"{location.rstrip('/')}/version-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(version)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.write.format("parquet").mode("overwrite").option("path", location).saveAsTable(name)
+    spark.catalog.createTable(name, path=version, source="parquet", schema=df.schema)
     return spark.table(name)
 
 
