@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Text an export writes for a missing value.
 NULL_TOKEN = "NULL"
@@ -26,23 +22,11 @@ def user_scoped_name(spark: SparkSession, suffix: str, user: str | None = None)
     return f"{row['u']}_{suffix}"
 
 
-def is_null_sentinel(col: Column, token: str = NULL_TOKEN) -> Column:
-    """True where the text stands for a missing value (exact match)."""
-    return col == F.lit(token)
-
-
 def clean_kind(col: Column) -> Column:
     """Event names compared without case or surrounding blanks."""
     return F.lower(F.trim(col))
 
 
-@F.pandas_udf(StringType())
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC form of each string (NULL stays NULL), in Python; for
-    runtimes without ICU4J on the JVM classpath."""
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
-
-
 def nfc_jvm(col: Column) -> Column:
     """Unicode NFC form computed on the JVM by ICU4J (shipped with Spark for
     collations), so no Python worker is involved; NULL stays NULL."""

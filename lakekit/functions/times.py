@@ -29,11 +29,6 @@ def hours_between(end: Column, start: Column) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(3_600_000_000.0)
 
 
-def millis_to_timestamp(col: Column) -> Column:
-    """Epoch milliseconds (UTC) to a timestamp."""
-    return F.timestamp_millis(col)
-
-
 def utc_day_of_millis(col: Column) -> Column:
     """UTC calendar date of epoch milliseconds, independent of the session zone."""
     return F.date_from_unix_date(F.floor(col / F.lit(86_400_000)).cast("int"))

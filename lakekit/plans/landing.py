@@ -79,12 +79,6 @@ def dedup_report(events: DataFrame) -> DataFrame:
                          F.col("landing_file").alias("first_file"), "deliveries")
 
 
-def landing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed event once, with its first delivery's fields (batch form of
-    the streaming deduplication)."""
-    return dedup_report(distinct_events(_landing(spark, data_dir)))
-
-
 # ------------------------------------------------------------- quality
 
 
