@@ -1,58 +1,74 @@
 """Mixing sources to target weights with a proportionate-fair schedule.
 
-Each source's documents form blocks of equal text volume.  In a period of ``slots``
-block times, a source of weight w gets its j-th block in a window: released at
+Each source's documents form blocks of equal text volume.  A source of weight w (its
+share of all weights) gets its j-th block in a window of block times: released at
 floor((j - 1) / w), due at ceil(j / w).  Serving the released block with the earliest
 deadline keeps every source less than one block away from its target at any time.
-The schedule of one period repeats, so placing a document needs only its block number.
+Windows come from the exact weights over the whole stream, so no rounding adds up.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakekit.session import read_table
+from lakekit.session import read_table, scratch_dir
 
-SLOTS = 1000
 BLOCK_CHARS = 200_000
 #: Documents are numbered in groups of about this many, so that no source is numbered by one task.
 GROUP_ROWS = 5_000
+#: Blocks of the schedule that the driver holds at a time.
+SCHEDULE_ROWS = 200_000
 
 
-def quanta(weights: Mapping[str, float], slots: int = SLOTS) -> dict[str, int]:
-    """Whole slots per period for each source: at least one, by largest remainders."""
-    if not weights or min(weights.values()) <= 0:
+def whole_weights(weights: Mapping[str, float]) -> dict[str, int]:
+    """Whole numbers in exactly the proportions of the weights as they are written in decimals."""
+    exact = {s: Fraction(str(w)) for s, w in weights.items()}
+    if not exact or min(exact.values()) <= 0:
         raise ValueError("every source needs a weight above zero")
-    slots = max(slots, 10 * len(weights))
-    spare, total = slots - len(weights), sum(weights.values())
-    exact = {s: 1 + spare * w / total for s, w in weights.items()}
-    out = {s: int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (out[s] - exact[s], s))[: slots - sum(out.values())]:
-        out[s] += 1
-    return out
-
-
-def fair_schedule(parts: Mapping[str, int]) -> list[tuple[str, int, int, int, int]]:
-    """``(source, block, release, deadline, slot)`` for one period of ``sum(parts.values())`` slots."""
-    period = sum(parts.values())
-    waiting = [(0, s, 1) for s in sorted(parts)]  # (release, source, block)
+    unit = math.lcm(*(w.denominator for w in exact.values()))
+    return {s: int(w * unit) for s, w in exact.items()}
+
+
+def fair_schedule(weights: Mapping[str, float], blocks: Mapping[str, int]) -> Iterator[tuple[str, int, int, int, int]]:
+    """``(source, block, release, deadline, slot)`` for each of the sources' ``blocks``, by slot.
+
+    The slots of a source that has ended stay free, so the others keep their relative weights.
+    """
+    parts = whole_weights(weights)
+    total = sum(parts.values())
+    waiting = [(0, s, 0) for s in sorted(parts) if blocks[s]]  # (release, source, block)
     ready: list[tuple[int, str, int, int]] = []
-    out = []
-    heapq.heapify(waiting)
-    for slot in range(period):
+    slot = 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
-            release, source, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-j * period // parts[source]), source, j, release))
-        deadline, source, j, release = heapq.heappop(ready)
-        out.append((source, j - 1, release, deadline, slot))
-        if j < parts[source]:
-            heapq.heappush(waiting, (j * period // parts[source], source, j + 1))
-    return out
+            release, source, block = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(block + 1) * total // parts[source]), source, block, release))
+        deadline, source, block, release = heapq.heappop(ready)
+        yield source, block, release, deadline, slot
+        slot += 1
+        if block + 1 < blocks[source]:
+            heapq.heappush(waiting, ((block + 1) * total // parts[source], source, block + 1))
+
+
+def _written_schedule(spark: SparkSession, weights: Mapping[str, float], blocks: Mapping[str, int]) -> DataFrame:
+    """The schedule as a table in the scratch folder: one row per block, not per document."""
+    path = f"{scratch_dir(spark, 'mixing-schedule')}/table"
+    rows = fair_schedule(weights, blocks)
+    schema = pa.schema([("source", pa.string()), *[(c, pa.int64()) for c in ("block", "release", "deadline", "slot")]])
+    while part := list(islice(rows, SCHEDULE_ROWS)):
+        columns = [pa.array(c, f.type) for c, f in zip(zip(*part, strict=True), schema, strict=True)]
+        spark.createDataFrame(pa.Table.from_arrays(columns, schema=schema)).write.mode("append").parquet(path)
+    return spark.read.schema("source string, block long, release long, deadline long, slot long").parquet(path)
 
 
 def smoothed_weights(volumes: Mapping[str, int], power: float = 0.7) -> dict[str, float]:
@@ -60,7 +76,7 @@ def smoothed_weights(volumes: Mapping[str, int], power: float = 0.7) -> dict[str
     return {s: max(v, 1) ** power for s, v in volumes.items()}
 
 
-def mix(spark: SparkSession, docs: DataFrame, weights: Mapping[str, float] | None = None, slots: int = SLOTS,
+def mix(spark: SparkSession, docs: DataFrame, weights: Mapping[str, float] | None = None,
         block_chars: int = BLOCK_CHARS, id_col: str = "doc_id", text_col: str = "text",
         source_col: str = "source") -> DataFrame:
     """Place every document in a stream that follows the sources' target weights.
@@ -87,12 +103,8 @@ def mix(spark: SparkSession, docs: DataFrame, weights: Mapping[str, float] | Non
     weights = weights or smoothed_weights({s: r["chars"] for s, r in found.items()})
     if missing := sorted(found.keys() - weights.keys()):
         raise ValueError(f"sources without a weight: {missing[:5]}")
-    parts = quanta({s: weights[s] for s in found}, slots)
-    period = sum(parts.values())
-    plan = json.dumps([{"source": s, "turn": j, "opens": r, "closes": d, "at": t, "parts": parts[s]}
-                       for s, j, r, d, t in fair_schedule(parts)])
-    schedule = spark.range(1).select(F.inline(F.from_json(F.lit(plan), (
-        "array<struct<source:string,turn:long,opens:long,closes:long,at:long,parts:long>>"))))
+    schedule = _written_schedule(spark, {s: weights[s] for s in found},
+                                 {s: r["chars"] // block_chars + 1 for s, r in found.items()})
 
     groups = max(1, max(r["rows"] for r in found.values()) // GROUP_ROWS)
     rank = F.xxhash64("doc_id", "chars")  # a source's documents follow in the order of their hashes
@@ -105,12 +117,8 @@ def mix(spark: SparkSession, docs: DataFrame, weights: Mapping[str, float] | Non
     start = F.col("base") + F.coalesce(F.sum("chars").over(within), F.lit(0))
     placed = (grouped.join(bases, ["source", "group"]).withColumn("start", start)
               .withColumn("block", F.floor(F.col("start") / block_chars)))
-    count = F.element_at(F.create_map(*[F.lit(x) for s, n in parts.items() for x in (s, n)]), F.col("source"))
-    turns = placed.withColumn("turn", F.col("block") % count)
-    cycle = F.floor(F.col("block") / F.col("parts")) * period
-    return turns.join(F.broadcast(schedule), ["source", "turn"]).select(  # one row per slot of the period
-        "doc_id", "source", "block", (cycle + F.col("opens")).alias("release"), (cycle + F.col("closes")).alias("deadline"),
-        (cycle + F.col("at")).alias("slot"), (F.col("start") - F.col("block") * block_chars).alias("place"))
+    return placed.join(schedule, ["source", "block"]).select(
+        "doc_id", "source", "block", "release", "deadline", "slot", (F.col("start") - F.col("block") * block_chars).alias("place"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

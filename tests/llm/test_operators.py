@@ -115,13 +115,34 @@ def test_packing_and_token_files(spark, texts, tmp_dir):
     assert [r["start"] for r in back] == [sum(len(x) // 4 + 1 for x in ids[:i]) for i in range(len(ids))]
 
 
-def test_schedule_stays_within_one_block_of_the_weights():
-    parts = mixing.quanta({"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}, 100)
-    schedule, given = mixing.fair_schedule(parts), dict.fromkeys(parts, 0)
-    for t, (source, _, release, deadline, slot) in enumerate(schedule, 1):
+@pytest.mark.parametrize("weights", [{"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}, {"a": 2, "b": 1, "c": 4},
+                                     {"hot": 0.5} | {f"s{i}": 0.5 / 199 for i in range(199)}])
+def test_schedule_stays_within_one_block_of_the_weights(weights):
+    given, total, turns = dict.fromkeys(weights, 0), sum(weights.values()), 5_000
+    for t, (source, block, release, deadline, slot) in enumerate(mixing.fair_schedule(weights, dict.fromkeys(weights, turns)), 1):
+        assert block == given[source]
         given[source] += 1
         assert slot == t - 1 and release <= slot < deadline
-        assert all(abs(given[s] - t * n / 100) < 1 for s, n in parts.items())
+        assert all(abs(given[s] - t * w / total) < 1 + 1e-9 for s, w in weights.items())
+        if t == turns:
+            break
+
+
+def test_schedule_goes_on_when_a_source_ends():
+    rows = list(mixing.fair_schedule({"a": 0.7, "b": 0.2, "c": 0.1}, {"a": 3, "b": 40, "c": 20}))
+    assert len(rows) == 63 and all(release <= slot < deadline for _, _, release, deadline, slot in rows)
+    assert [r[4] for r in rows] == sorted({r[4] for r in rows})
+
+
+def test_mixed_stream_follows_the_weights(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SCHEDULE_ROWS", 1_000)
+    weights = {"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}
+    docs = spark.createDataFrame([(i, "x" * 10, "abcd"[i % 4]) for i in range(12_000)], "doc_id long, text string, source string")
+    rows = sorted(mixing.mix(spark, docs, weights, block_chars=10).collect(), key=lambda r: (r["slot"], r["place"]))
+    given = dict.fromkeys(weights, 0)
+    for t, row in enumerate(rows[:5_000], 1):
+        given[row["source"]] += 1
+        assert all(abs(given[s] - t * w) < 1 + 1e-9 for s, w in weights.items())
 
 
 def test_mixing_keeps_every_row(spark, texts):
