@@ -49,7 +49,7 @@ def order_by_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of the packed sequences with their token ids; ``sequence_id`` and ``offset`` order them."""
-    return pack(spark, docs, tokenizer_path("byte_bpe_50k.json"))
+    return pack(spark, docs, tokenizer_path("byte_bpe_50k.json"), file_order=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -1,9 +1,10 @@
 """Packing documents into training sequences by concatenating and cutting.
 
-Documents are tokenised once and written with their place inside their partition.
-Prefix sums over the partitions' token totals turn these places into global offsets,
-and the stream is cut at every ``width`` ids.  Only the last sequence is padded.  A
-sequence that crosses partitions is put together from its boundary records.
+Documents are tokenised once and written with their place inside their run: the piece of
+a file, or the partition, that one task reads in a row.  Prefix sums over the runs' token
+totals turn these places into global offsets, and the stream is cut at every ``width``
+ids.  Only the last sequence is padded.  A sequence that crosses tasks is put together
+from its boundary records.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,35 +26,45 @@ END_ID = 0
 
 
 def _tokenise(path: str, end_id: int):
-    """Map task: each document's ids with the end id, and the ids before it in this partition."""
+    """Map task: each document's ids with the end id, and the ids before it in its run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, at, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
+        run_key, at, end = None, 0, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 rows = batch.slice(i, 500)
                 ids = [x + end for x in encoder(path).encode(t or "" for t in rows.column(1).to_pylist())]
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                starts = at + np.cumsum(sizes) - sizes
-                at += int(sizes.sum())
-                yield pa.record_batch([pa.array(np.full(len(ids), part, np.int32)), pa.array(starts), pa.array(sizes),
+                sizes, starts = [len(x) // 4 for x in ids], []
+                for key, size in zip(zip(rows.column(2).to_pylist(), rows.column(3).to_pylist(), strict=True), sizes, strict=True):
+                    if key != run_key:  # a task can read pieces of several files
+                        run_key, at = key, 0
+                    starts.append(at)
+                    at += size
+                yield pa.record_batch([rows.column(2), rows.column(3), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()),
                                        rows.column(0), pa.array(ids, pa.binary())],
-                                      ["part", "at", "doc_tokens", "doc_id", "ids"])
+                                      ["file", "piece", "at", "doc_tokens", "doc_id", "ids"])
     return run
 
 
 def token_stream(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int = END_ID,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", file_order: bool = False) -> DataFrame:
     """``(doc_id, doc_tokens, first, ids)``: every document's ids and its offset in the whole stream.
 
-    The stream follows the order in which ``docs`` is read.
+    The stream follows the partitions of ``docs``.  Spark deals the pieces of files to
+    partitions by size, so for a table just as it is read from files, ``file_order`` makes
+    the stream follow the files' names and the rows' places in them.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    run = ([F.col("_metadata.file_path"), F.col("_metadata.file_block_start")] if file_order
+           else [F.lit(""), F.spark_partition_id().cast("long")])
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                       run[0].alias("file"), run[1].alias("piece"))
     written = stage(spark, rows.mapInArrow(
-        _tokenise(tokenizer, end_id), "part int, at long, doc_tokens long, doc_id long, ids binary"), "token-stream")
-    totals = written.groupBy("part").agg(F.sum("doc_tokens").alias("total"))  # one row per partition, so it can be broadcast
-    before = F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select("part", F.coalesce(before, F.lit(0)).alias("base"))
-    return written.join(F.broadcast(offsets), "part").select("doc_id", "doc_tokens", (F.col("base") + F.col("at")).alias("first"), "ids")
+        _tokenise(tokenizer, end_id), "file string, piece long, at long, doc_tokens long, doc_id long, ids binary"), "token-stream")
+    totals = written.groupBy("file", "piece").agg(F.sum("doc_tokens").alias("total"))  # one row per run, so it can be broadcast
+    number = F.length(F.regexp_extract("file", r"part-(\d+)[^/]*$", 1))  # from 100,000 files on, numbers get longer
+    before = F.sum("total").over(Window.orderBy(number, "file", "piece").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("file", "piece", F.coalesce(before, F.lit(0)).alias("base"))
+    return written.join(F.broadcast(offsets), ["file", "piece"]).select(
+        "doc_id", "doc_tokens", (F.col("base") + F.col("at")).alias("first"), "ids")
 
 
 def _cut(width: int):
@@ -80,16 +90,17 @@ def _cut(width: int):
 
 
 def pack(spark: SparkSession, docs: DataFrame, tokenizer: str, width: int = WIDTH, end_id: int = END_ID,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", file_order: bool = False) -> DataFrame:
     """The pieces that documents are cut into: where each lies in its document and in its sequence.
 
     Columns: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, ids``
     (``ids``: little-endian unsigned 32-bit).  Every id of every document lies in one
     piece, the end id after each document included, so a null or empty text is one
     piece of one id.  Repeated rows are packed each time.  Other columns are ignored;
-    an empty table gives no pieces.
+    an empty table gives no pieces.  ``file_order`` is for a table just as it is read from
+    files: its documents follow each other as they are stored.
     """
-    stream = token_stream(spark, docs, tokenizer, end_id, id_col, text_col)
+    stream = token_stream(spark, docs, tokenizer, end_id, id_col, text_col, file_order)
     return stream.mapInArrow(_cut(width), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                                           "sequence_id long, offset long, ids binary")
 
@@ -142,4 +153,4 @@ def sequences(pieces: DataFrame, width: int = WIDTH, pad_id: int = END_ID) -> Da
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 byte-level BPE ids."""
     docs = read_table(spark, data_dir, "documents")
-    return pack(spark, docs, tokenizer_path("byte_bpe_50k.json")).drop("ids")
+    return pack(spark, docs, tokenizer_path("byte_bpe_50k.json"), file_order=True).drop("ids")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lakekit.llm import (exact_dedup, extraction, id_filter, jaccard_join, mixing, near_vectors, packing, token_files, toxicity,
                          url_rules, warc)
 from lakekit.llm.token_pieces import PieceEncoder, tokenizer_path
@@ -115,6 +116,23 @@ def test_packing_and_token_files(spark, texts, tmp_dir):
     assert [r["start"] for r in back] == [sum(len(x) // 4 + 1 for x in ids[:i]) for i in range(len(ids))]
 
 
+def test_packing_follows_the_stored_order_of_unequal_files(spark, tmp_dir):
+    sizes, at = [3, 400, 1, 90, 2_000, 7], 0
+    for n in sizes:  # appended files get names in no order, so each is written as a folder
+        rows = spark.createDataFrame([(i, f"word{i} " * 20) for i in range(at, at + n)], "doc_id long, text string")
+        rows.coalesce(1).write.parquet(f"{tmp_dir}/t/n={at:05d}")
+        at += n
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        docs = spark.read.parquet(f"{tmp_dir}/t")
+        assert docs.rdd.getNumPartitions() > 1
+        pieces = corpus_pipeline.pack_sequences(spark, docs, "").select("doc_id", "sequence_id", "offset").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    order = [r["doc_id"] for r in sorted(pieces, key=lambda r: (r["sequence_id"], r["offset"]))]
+    assert order == sorted(order) and set(order) == set(range(at))
+
+
 @pytest.mark.parametrize("weights", [{"a": 0.5, "b": 0.3, "c": 0.15, "d": 0.05}, {"a": 2, "b": 1, "c": 4},
                                      {"hot": 0.5} | {f"s{i}": 0.5 / 199 for i in range(199)}])
 def test_schedule_stays_within_one_block_of_the_weights(weights):
