@@ -2,7 +2,8 @@
 
 The supported tokenizers split text at white space before they merge characters,
 so the ids of a text are the ids of its blank-separated pieces in a row.  A worker
-keeps the ids of pieces it has met, up to a fixed number of them.
+keeps the ids of pieces it has met, up to a fixed number of them.  Texts that hold the
+string of a special token are encoded whole, because the tokenizer cuts them there first.
 """
 
 from __future__ import annotations
@@ -32,12 +33,12 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class PieceEncoder:
-    """Ids of texts as little-endian unsigned 32-bit bytes, without special tokens."""
+    """Ids of texts as little-endian unsigned 32-bit bytes, with no special tokens added."""
 
     def __init__(self, path: str, max_pieces: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
         self._max = max_pieces
         marks = [(m, self._tokenizer.encode(m, add_special_tokens=False).ids) for m in _MARKS]
@@ -63,7 +64,10 @@ class PieceEncoder:
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         firsts, split = [], []
         for text in texts:
-            first, *rest = _FIRM_BLANK.split(text) if _LOOSE_BLANK.search(text) else text.split(" ")
+            if any(s in text for s in self._special):
+                first, rest = text, []
+            else:
+                first, *rest = _FIRM_BLANK.split(text) if _LOOSE_BLANK.search(text) else text.split(" ")
             firsts.append(first)  # no blank before it, so it may have other ids
             split.append(rest)
         if len(self._known) > self._max:

@@ -94,8 +94,8 @@ def test_pieces_have_the_ids_of_the_whole_text(name):
     parts = ["Word", "it's", "a,", " ", "  ", "\n", "\t ", "é!", "é.", "12", "x_y", "<|endoftext|>", "...", " ", "ÉCOLE", "'s"]
     texts = ["".join(rng.choice(parts) + rng.choice([" ", ""]) for _ in range(12)) for _ in range(400)] + [""]
     texts += ["x \x01 y", "x\x01", "a   b", "a \n b", " \x1c \x1f a", "\x85 \x85 q", "  a  ", "it's 's", "a\tb \t c"]
+    texts += ["a <|endoftext|> b", "<|startoftext|>a b <|endoftext|>", "a<|endoftext|>  b c", "<|endoftext |> <|ENDOFTEXT|> a"]
     whole = Tokenizer.from_file(tokenizer_path(name))
-    whole.encode_special_tokens = True
     want = [np.array(e.ids, "<u4").tobytes() for e in whole.encode_batch(texts, add_special_tokens=False)]
     assert PieceEncoder(tokenizer_path(name)).encode(texts) == want
 
