@@ -2,8 +2,9 @@
 
 A query's beam is widened while all that it holds is similar enough to link, since more
 may lie beyond.  In each shard a part of the queries is also compared with all of its
-vectors.  If the graph found too few of their links, all beams are widened and the
-queries run again.  Links are confirmed by their cosine in double precision.
+vectors.  If the graph found too few links of any of them, all beams are widened and the
+queries run again; after the widest beam they are compared with all vectors of the
+shard.  Links are confirmed by their cosine in double precision.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ SHARD_ROWS = 50_000
 #: Vectors that query one shard in one task.
 QUERY_ROWS = 20_000
 BEAM = 24
+#: Beyond this beam, comparing with the whole shard costs less than searching it.
+WIDEST_BEAM = 8 * BEAM
 #: One query of so many is audited against all vectors of the shard.
 AUDIT_EVERY = 16
+#: Share of its links to other vectors that each audited query must find.
 MIN_RECALL = 0.98
 
 
@@ -45,31 +49,54 @@ def _build(table: pa.Table) -> pa.Table:
                      "graph": pa.array([graph], pa.binary())})
 
 
-def find_links(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, threshold: float,
+def _searched(graph: SmallWorld, single: np.ndarray, size: int, low: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """``(query, node)`` for the pairs that the graph finds with a cosine of about ``low`` or more."""
+    rows, nodes = [], []
+    for at in range(0, len(single), 256):
+        todo, width = np.arange(at, min(at + 256, len(single))), beam
+        while len(todo):
+            width = min(width, size)
+            ids, sims = graph.search(single[todo], width)
+            full = (sims.min(1) >= low) & (width < size)  # more may lie beyond
+            row, col = np.nonzero((sims >= low) & ~full[:, None])
+            rows.append(todo[row])
+            nodes.append(ids[row, col])
+            todo, width = todo[full], 4 * width
+    return np.concatenate(rows), np.concatenate(nodes)
+
+
+def _compared(exact: np.ndarray, queries: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """``(query, node)`` for all pairs with a cosine of at least ``threshold``, by comparing blocks of queries."""
+    found = [np.nonzero(queries[at:at + 256] @ exact.T >= threshold) for at in range(0, len(queries), 256)]
+    return np.concatenate([row + 256 * i for i, (row, _) in enumerate(found)]), np.concatenate([node for _, node in found])
+
+
+def find_links(graph: SmallWorld, exact: np.ndarray, queries: np.ndarray, own: np.ndarray, threshold: float,
                beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
-    """``(query, node)`` for the pairs found with a cosine of at least ``threshold``."""
+    """``(query, node)`` for the pairs found with a cosine of at least ``threshold``.
+
+    ``own`` holds each query's own node, or -1 if it lies in another shard; a query does
+    not link with itself.
+    """
+    def others(row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        other = own[row] != node
+        return row[other], node[other]
+
     single, low = queries.astype(np.float32), threshold - 1e-4
     audit = np.arange(0, len(queries), AUDIT_EVERY)
-    truth = int((queries[audit] @ exact.T >= threshold).sum())
+    row, node = _compared(exact, queries[audit], threshold)
+    asked, _ = others(audit[row], node)
+    truth = np.bincount(asked, minlength=len(queries))[audit]
     while True:
-        rows, nodes = [], []
-        for at in range(0, len(queries), 256):
-            todo, width = np.arange(at, min(at + 256, len(queries))), beam
-            while len(todo):
-                width = min(width, len(exact))
-                ids, sims = graph.search(single[todo], width)
-                full = (sims.min(1) >= low) & (width < len(exact))  # more may lie beyond
-                row, col = np.nonzero((sims >= low) & ~full[:, None])
-                rows.append(todo[row])
-                nodes.append(ids[row, col])
-                todo, width = todo[full], 4 * width
-        row, node = np.concatenate(rows), np.concatenate(nodes)
+        row, node = _searched(graph, single, len(exact), low, beam)
         sure = np.concatenate([np.einsum("nd,nd->n", queries[row[i:i + 100_000]], exact[node[i:i + 100_000]]) >= threshold
                                for i in range(0, len(row), 100_000)] or [np.empty(0, bool)])
-        row, node = row[sure], node[sure]
-        if beam >= len(exact) or (row % AUDIT_EVERY == 0).sum() >= MIN_RECALL * truth:
+        row, node = others(row[sure], node[sure])
+        if (np.bincount(row, minlength=len(queries))[audit] >= MIN_RECALL * truth).all():
             return row, node
-        beam = min(2 * beam, len(exact))
+        if beam >= min(WIDEST_BEAM, len(exact)):
+            return others(*_compared(exact, queries, threshold))
+        beam = 2 * beam
 
 
 def _query(threshold: float):
@@ -81,9 +108,9 @@ def _query(threshold: float):
         shard = shard.filter(shard["graph"].is_null()).sort_by("id")
         exact, single = _matrix(shard)
         ids, asks, copies = shard["id"].to_numpy(), queries["id"].to_numpy(), shard["copies"].to_numpy()
-        row, node = find_links(SmallWorld.loads(blob, single), exact, _matrix(queries)[0], threshold)
-        other = asks[row] != ids[node]
-        row, node = row[other], node[other]
+        near = np.minimum(np.searchsorted(ids, asks), len(ids) - 1)
+        own = np.where(ids[near] == asks, near, -1)
+        row, node = find_links(SmallWorld.loads(blob, single), exact, _matrix(queries)[0], own, threshold)
         links = np.bincount(row, weights=copies[node], minlength=len(asks)).astype(np.int64)
         linked = np.flatnonzero(links)
         vertices, roots = local_labels(asks[row], ids[node]) if len(row) else (np.empty(0, np.int64),) * 2

@@ -88,6 +88,26 @@ def test_near_vectors(spark):
     assert all(got[len(rows) + i]["n_links"] == 0 for i in range(len(odd)))
 
 
+def test_links_of_small_groups_are_not_lost_beside_a_large_one():
+    rng = np.random.default_rng(4)
+    centre, pairs = rng.normal(size=(1, 32)), rng.normal(size=(60, 32))
+    rows = np.concatenate([pairs, centre + rng.normal(size=(600, 32)) * 0.01, pairs + rng.normal(size=(60, 32)) * 0.01])
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+
+    class Torn:
+        """A graph whose last 60 nodes cannot be reached."""
+
+        def search(self, queries, width):
+            sims = queries @ rows.T.astype(np.float32)
+            sims[:, -60:] = -1
+            ids = np.argsort(-sims, axis=1)[:, :width]
+            return ids, np.take_along_axis(sims, ids, 1)
+
+    row, node = near_vectors.find_links(Torn(), rows, rows, np.arange(len(rows)), 0.9)
+    want = np.argwhere((rows @ rows.T >= 0.9) & ~np.eye(len(rows), dtype=bool))
+    assert sorted(zip(row.tolist(), node.tolist(), strict=True)) == sorted(map(tuple, want.tolist()))
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_have_the_ids_of_the_whole_text(name):
     rng = random.Random(5)
