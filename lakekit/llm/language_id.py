@@ -127,17 +127,20 @@ def learn(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_
 
     Rows without a language teach nothing.  Rows that repeat an id are chosen together.
     """
-    mixed = F.xxhash64(F.col(id_col).cast("string"))
-    known = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), mixed.alias("mixed"), F.col(text_col).alias("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("mixed"))
-    chosen = (known.select("lang", "mixed", place.alias("place")).where(F.col("place") <= max_examples)
-              .groupBy("lang").agg(F.max("mixed").alias("last"), F.count(F.lit(1)).alias("n"))
+    # A hash puts each id into a class; every 64 classes halve the share of ids that reach them.
+    at = F.shiftrightunsigned(F.xxhash64(F.col(id_col).cast("string")), 11) + 1
+    known = docs.where(F.col(lang_col).isNotNull()).select(
+        F.col(lang_col).alias("lang"), F.floor(64 * (53 - F.log2(at))).alias("rare"), F.col(text_col).alias("text"))
+    rarest = F.sum("n").over(Window.partitionBy("lang").orderBy(F.desc("rare")))
+    chosen = (known.groupBy("lang", "rare").agg(F.count(F.lit(1)).alias("n")).select("lang", "rare", "n", rarest.alias("total"))
+              .where((F.col("total") <= max_examples) | (F.col("total") == F.col("n")))
+              .groupBy("lang").agg(F.min("rare").alias("last"), F.max("total").alias("n"))
               .orderBy(F.desc("n"), "lang").collect())  # one row for each language
     languages = [r["lang"] for r in chosen]
     if not languages:
         return LanguageFilter([], np.empty(0, np.uint64), [])
     last = F.create_map(*[F.lit(v) for r in chosen for v in (r["lang"], r["last"])])
-    counts = (known.where(F.col("mixed") <= last[F.col("lang")]).select("lang", "text")
+    counts = (known.where(F.col("rare") >= last[F.col("lang")]).select("lang", "text")
               .mapInArrow(_count_documents(languages), "gram long, lang long, docs long").groupBy("gram", "lang").agg(F.sum("docs").alias("docs")))
     size = F.array(*[F.lit(float(r["n"])) for r in chosen])
     shares = counts.groupBy("gram").agg(F.collect_list(F.struct((F.col("docs") / size[F.col("lang")]).alias("share"), "lang")).alias("found"))
