@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 # Declared schema of a pass event's payload (15 fields), as the telemetry
 # analysis declares it, fields in this order.
@@ -46,6 +49,20 @@ def _type_name(schema: Column) -> Column:
     return F.regexp_replace(schema, "([:,]) ", "$1")
 
 
+def variant_type(schema: str) -> DataType:
+    """The type that ``schema_of_variant`` writes: fractions are double, mixed values string, missing ones void."""
+    plain = {"OBJECT": "struct", "VARIANT": "string"}
+
+    def ddl(found: re.Match) -> str:
+        name, kind = found.groups()
+        if name is None:
+            return "double" if kind.startswith("DECIMAL") else plain.get(kind, kind)
+        return name if name[0] == "`" else f"`{name}`"
+
+    text = re.sub(r"(`(?:[^`]|``)*`|\w+(?=: ))|(DECIMAL\(\d+, ?\d+\)|\w+)", ddl, schema.replace("``: ", "`\n`: "))
+    return StructType.fromDDL(f"value {text}")["value"].dataType
+
+
 def json_fields(docs: DataFrame, column: str, **aggregates: Column) -> DataFrame:
     """``(field_name, data_type, ...)``: every top-level key of the JSON objects in a text column.
 

@@ -156,6 +156,46 @@ def test_fractions_in_a_whole_number_field_widen_the_table(spark, tmp_dir):
     assert out.where("id = '1'").first()["processingtime"] == first  # kept, not ingested again
 
 
+def _ingested(spark, tmp_dir, *waves: str) -> list[tuple]:
+    """Rows (without lineage) after each wave's lines landed in a file of their own."""
+    tables.ensure_database(spark)
+    src, state, t = f"{tmp_dir}/landing", f"{tmp_dir}/state", f"lakekit.{name()}"
+    for i, lines in enumerate(waves):
+        write(f"{src}/{i}.json", lines)
+        out = ingest.ingest_increment(spark, src, t, state)
+    return [tuple(r) for r in out.orderBy("sourcefile").drop(*ingest.LINEAGE).collect()]
+
+
+@pytest.mark.parametrize("waves, rows", [
+    (['{"v":null}', '{"v":7}', '{"v":null}'], [(None, None), (7, None), (None, None)]),
+    (['{"v":1}', '{"v":"one"}'], [("1", None), ("one", None)]),
+    (['{"v":1,"w":2}', '{"v":true}'], [("1", 2, None), ("true", None, None)]),
+    (['{"v":[]}', '{"v":[1]}', '{"v":[0.5]}', '{"v":["x"]}'], [([], None), (["1.0"], None), (["0.5"], None), (["x"], None)]),
+    (['{"v":{}}', '{"v":{"a":null}}', '{"v":{"a":{"b":1}}}', '{"v":5}'],
+     [(None, None), ("{}", None), ('{"a":{"b":1}}', None), ("5", None)]),
+    (['{"v":[{"a":1}]}', '{"v":[{"a":"x","b":2}]}'], [([("1", None)], None), ([("x", 2)], None)]),
+    (['{"Kind":"a"}', '{"kind":"b"}'], [("a", None), ("b", None)]),
+    (['{"v":{"a":1,"A":2}}', '{"v":null,"b c":1}'], [('{"a":1,"A":2}', None, None), (None, 1, None)]),
+    (["  ", '{"v":1', "[1]", '{"v":1}'], [(None, "  "), (None, '{"v":1'), (None, "[1]"), (1, None)]),
+])
+def test_fields_may_change_their_types(spark, tmp_dir, waves, rows):
+    assert _ingested(spark, tmp_dir, *waves) == rows
+
+
+def test_a_stopped_batch_is_not_counted_twice_when_the_table_widens(spark, tmp_dir, monkeypatch):
+    tables.ensure_database(spark)
+    src, state, t = f"{tmp_dir}/landing", f"{tmp_dir}/state", f"lakekit.{name()}"
+    write(f"{src}/a.json", '{"v":1}\n')
+    ingest.ingest_increment(spark, src, t, state)
+    write(f"{src}/b.json", '{"v":2}\n{"v":0.5}\n')
+    create = ingest._create_table
+    monkeypatch.setattr(ingest, "_create_table", lambda *a: 1 / 0)  # the run ends after the rows were rewritten
+    with pytest.raises(Exception):
+        ingest.ingest_increment(spark, src, t, state)
+    monkeypatch.setattr(ingest, "_create_table", create)
+    assert sorted(r["v"] for r in ingest.ingest_increment(spark, src, t, state).collect()) == [0.5, 1.0, 2.0]
+
+
 def test_bulk_load_keeps_columns_without_values_open(spark, tmp_dir):
     tables.ensure_database(spark)
     src, t = f"{tmp_dir}/drops", f"lakekit.{name()}"

@@ -33,11 +33,10 @@ def test_csv_keeps_quotes_and_empty_text(spark, tmp_dir):
     assert sorted(map(tuple, csv_scan_escaped(spark, f"{tmp_dir}/x").collect())) == sorted(rows)
 
 
-def test_later_files_may_hold_whole_numbers_or_nothing(spark, tmp_dir):
-    spark.createDataFrame([('{"price": 3, "n": null}',)], "value string").write.text(f"{tmp_dir}/in")
+def test_later_files_may_hold_whole_numbers_or_nothing(spark):
+    lines = spark.createDataFrame([('{"price": 3, "n": null}',)], "value string")
     stored = StructType([StructField("price", DoubleType()), StructField("n", LongType())])
-    got = {f.name: f.dataType.simpleString() for f in evolve_schema(spark, stored, [f"{tmp_dir}/in"])}
-    assert got["price"] == "double" and got["n"] == "bigint"
+    assert evolve_schema(stored, lines) == (stored, {"price": ["price"], "n": ["n"]})
 
 
 def test_pagerank_says_when_it_has_not_settled(spark):
