@@ -59,18 +59,18 @@ EVENT_FIELDS = ["ts_ms", "device", "kind", "player_id", "build", "value", "trace
                 "region_code", "landing_file"]
 
 
-def distinct_events(lines: DataFrame) -> DataFrame:
-    """One row per text ``event_uuid``: the fields of its first delivery and the
+def distinct_events(lines: DataFrame, fields: list[str] = EVENT_FIELDS) -> DataFrame:
+    """One row per text ``event_uuid``: the ``fields`` of its first delivery and the
     number of well-formed lines carrying it (``deliveries``).
 
     ``min_by`` over a struct is an ordinary aggregate with map-side combining,
     so re-deliveries collapse before the shuffle and no uuid needs a sort.
     """
     parsed = parse_records(lines).where(F.col("event_uuid").isNotNull())
-    first = F.min_by(F.struct(*EVENT_FIELDS), F.struct(*DELIVERY_ORDER))
+    first = F.min_by(F.struct(*fields), F.struct(*DELIVERY_ORDER))
     return (parsed.groupBy("event_uuid")
                   .agg(first.alias("f"), F.count(F.lit(1)).alias("deliveries"))
-                  .select("event_uuid", *[F.col(f"f.{c}").alias(c) for c in EVENT_FIELDS], "deliveries"))
+                  .select("event_uuid", *[F.col(f"f.{c}").alias(c) for c in fields], "deliveries"))
 
 
 def dedup_report(events: DataFrame) -> DataFrame:
@@ -258,3 +258,32 @@ def device_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -
     ev = distinct_events(_landing(spark, data_dir))
     ev = ev.where(F.col("device").isNotNull() & F.col("ts_ms").isNotNull())
     return sessionize(ev.select("device", event_time(F.col("ts_ms")).alias("ts")), gap_minutes=gap_minutes)
+
+
+# ------------------------------------------------------------- retention
+
+
+def retention(events: DataFrame) -> DataFrame:
+    """Per week of first events and week after it: the share of those devices that were active.
+
+    ``events`` holds ``device`` and ``ts`` (timestamp).  Weeks begin on Monday.  Every week
+    up to the last one with an event has a row, quiet ones too.  After the first
+    aggregation a device has one row per week, whatever the number of its events.
+    """
+    weeks = events.groupBy("device", F.to_date(F.date_trunc("week", "ts")).alias("week")).agg(F.lit(1))
+    first = F.min("week").over(Window.partitionBy("device"))
+    active = (weeks.select("week", first.alias("cohort_week")).groupBy("cohort_week", "week")
+              .agg(F.count(F.lit(1)).alias("active_devices")))
+    number = F.expr("int(datediff(week, cohort_week) div 7)")
+    active = active.select("cohort_week", number.alias("week_number"), "active_devices", F.max("week").over(Window.partitionBy()).alias("last"))
+    cohorts = active.where("week_number = 0").select("cohort_week", F.col("active_devices").alias("cohort_size"), F.explode(
+        F.expr("sequence(0, int(datediff(last, cohort_week) div 7))")).alias("week_number"))
+    found = cohorts.join(active.drop("last"), ["cohort_week", "week_number"], "left").na.fill(0, ["active_devices"])
+    share = F.round(100 * F.col("active_devices") / F.col("cohort_size"), 2)
+    return found.select("cohort_week", "week_number", "cohort_size", "active_devices", share.alias("retention_pct"))
+
+
+def weekly_device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices come back in each week after their first one."""
+    events = distinct_events(_landing(spark, data_dir), ["ts_ms", "device"]).where("device IS NOT NULL AND ts_ms IS NOT NULL")
+    return retention(events.select("device", event_time(F.col("ts_ms")).alias("ts")))

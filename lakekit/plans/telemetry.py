@@ -14,7 +14,7 @@ struct of NULLs, empty text a NULL struct.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakekit.functions.json import PASS_PAYLOAD_DDL, is_blank, is_json_object, json_fields, text_field
@@ -366,3 +366,75 @@ def power_quartiles(pond: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def power_meter_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of pass power per pass type."""
     return power_quartiles(_pond(spark, data_dir))
+
+
+# ------------------------------------------------------------- payload shapes
+
+
+def shape_of(payload: Column) -> Column:
+    """A JSON object's schema as ``STRUCT<name: TYPE, ...>``, names sorted; null for all other text.
+
+    Whole numbers are BIGINT, others DOUBLE; nulls, mixed lists and lists without values count as STRING.
+    """
+    shape = F.schema_of_variant(F.try_parse_json(payload))
+    for kind, name in {r"DECIMAL\(\d+, ?\d+\)": "DOUBLE", "VOID|VARIANT": "STRING", "OBJECT": "STRUCT"}.items():
+        shape = F.regexp_replace(shape, rf"(^|<|: )(?:{kind})(?=[<>,]|$)", f"$1{name}")
+    return F.when(is_json_object(payload), shape)
+
+
+def payload_shapes(events: DataFrame) -> DataFrame:
+    """Per event name and payload shape: how many events have it, and one of their payloads."""
+    return (events.groupBy("event_name", shape_of(F.col("event_params")).alias("payload_schema"))
+                  .agg(F.count(F.lit(1)).alias("events"), F.min("event_params").alias("example_params")))
+
+
+def event_payload_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payload shapes of each kind of telemetry event, with an example to look at."""
+    return payload_shapes(_pond(spark, data_dir))
+
+
+# ------------------------------------------------------------- pass chains
+
+#: Steps of a match that are put in order together; a longer match is spread over several tasks.
+CHAIN_STEPS = 1_000
+
+
+def chain_outcomes(events: DataFrame, chunk_steps: int = CHAIN_STEPS) -> DataFrame:
+    """Attempts on goal and scores by the number of completed passes directly before them.
+
+    A match's events are ordered in chunks of steps.  Within a chunk only its first event
+    that is no completed pass can continue a run from earlier chunks, so one row per
+    chunk is enough to join the runs.
+    """
+    name, params = clean_kind(F.col("event_name")), F.col("event_params")
+    rows = events.dropDuplicates(POND_COLUMNS).withColumn("mid", F.when(is_json_object(params), text_field(params, "mid")))
+    outcome = F.try_element_at(parse_pass_payload(params)["pass_result_details"], F.lit(-1))
+    chunk = F.floor(F.col("event_step") / chunk_steps).alias("chunk")
+    rows = rows.where("mid IS NOT NULL").select(
+        "player_id", "mid", chunk, "event_step", "event_params", "event_name",
+        F.coalesce((name == "pass") & (outcome == COMPLETE), F.lit(False)).alias("completed"),
+        F.when(name.isin("shot", "score"), name).alias("attempt"))
+    in_order = Window.partitionBy("player_id", "mid", "chunk").orderBy("event_step", "event_params", "event_name")
+    ends = F.when(~F.col("completed"), F.col("place"))
+    placed = rows.withColumn("place", F.row_number().over(in_order)).withColumn(
+        "run_start", F.max(ends).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+    placed = placed.select("player_id", "mid", "chunk", "place", "run_start", "completed", "attempt")
+    inside = placed.where("attempt IS NOT NULL AND run_start IS NOT NULL").select(
+        (F.col("place") - F.col("run_start") - 1).alias("chain_length"), "attempt")
+
+    chunks = placed.groupBy("player_id", "mid", "chunk").agg(
+        F.count(F.lit(1)).alias("size"), F.max(ends).alias("last_end"), F.min(ends).alias("first_end"),
+        F.max(F.when(~F.col("completed") & F.col("run_start").isNull(), F.col("attempt"))).alias("attempt"))
+    before = Window.partitionBy("player_id", "mid").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offset = chunks.withColumn("offset", F.coalesce(F.sum("size").over(before), F.lit(0)))
+    open_run = F.col("offset") - F.coalesce(F.max(F.col("offset") + F.col("last_end")).over(before), F.lit(0))
+    across = offset.withColumn("open_run", open_run).where("attempt IS NOT NULL").select(
+        (F.col("open_run") + F.col("first_end") - 1).alias("chain_length"), "attempt")
+    counts = inside.union(across).groupBy(F.col("chain_length").cast("long").alias("chain_length")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("attempt") == "score").alias("scores"))
+    return counts.withColumn("score_pct", F.round(100 * F.col("scores") / F.col("attempts"), 2))
+
+
+def pass_chain_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether longer runs of completed passes before an attempt on goal lead to more scores."""
+    return chain_outcomes(_pond(spark, data_dir))
