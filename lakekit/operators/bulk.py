@@ -6,22 +6,25 @@ each group is scanned once with its own header, and the groups are unioned
 by name.  Column types follow one rule everywhere: the narrowest of bigint,
 double, boolean and string that parses every non-empty value.
 
-Repeat loads skip files already in the table (its ``source_file`` column,
-the plain path of each row's file),
-new columns are added to the table (earlier rows read NULL), and a value the
-table's type cannot hold stops the load before anything is written.
+Repeat loads skip files already loaded, which a log beside the table names, and
+new columns are added to the table (earlier rows read NULL).  A file with a value that the
+table's type cannot hold is refused before anything is written; the others are loaded.
 A Parquet append is not transactional: use one writer per table.
 """
 
 from __future__ import annotations
 
 import csv
+import time
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql import functions as F
 
 SOURCE_FILE = "source_file"
+LOG = "path string, reason string, load long"
 
 # Type candidates, narrowest first, and what a wider type may absorb.
 TYPE_ORDER = ["bigint", "double", "boolean", "string"]
@@ -48,14 +51,23 @@ def parses_as(c: Column, dtype: str) -> Column:
     return F.lit(True)
 
 
-def file_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``file_path, header``: the first line of each file, found on the executors."""
-    lines = (spark.read.text(paths)
-             .select(F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_block_start").alias("block"), "value",
-                     F.monotonically_increasing_id().alias("_id")))
-    return (lines.where(F.col("block") == 0).groupBy("file_path")
-                 .agg(F.min_by("value", "_id").alias("header")))
+def file_headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """The column names of each file, from its first line; the rest of the file is not read."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def header(path: str) -> list[str]:
+        at = jvm.org.apache.hadoop.fs.Path(path)
+        stream, codec = at.getFileSystem(conf).open(at), codecs.getCodec(at)
+        try:
+            text = codec.createInputStream(stream) if codec else stream
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(text, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        return next(csv.reader([(line or "").removeprefix("\ufeff")], quotechar='"', doublequote=True), [])
+
+    with ThreadPoolExecutor(32) as pool:
+        return dict(zip(paths, pool.map(header, paths), strict=True))
 
 
 def plain_path(file_path: Column) -> Column:
@@ -73,30 +85,21 @@ def list_files(spark: SparkSession, source: str) -> DataFrame:
             .select(F.col("_metadata.file_path").alias("file_path"), "path"))
 
 
-def read_by_header(spark: SparkSession, headers: DataFrame, plain: dict[str, str],
-                   csv_options: dict[str, str] | None = None) -> DataFrame:
+def read_by_header(spark: SparkSession, headers: dict[str, list[str]], csv_options: dict[str, str] | None = None) -> DataFrame:
     """All rows of the listed files as text columns aligned by header name, plus
-    ``source_file``; empty fields are NULL.  One scan per distinct header.
-    ``plain`` maps each reported file path to the path to read."""
+    ``source_file``; empty fields are NULL.  One scan per distinct header."""
     opts = {"header": "true", "escape": '"', "inferSchema": "false", "mode": "PERMISSIVE"}
     opts.update(csv_options or {})
-    groups: dict[str, list[str]] = {}
-    for row in headers.collect():
-        groups.setdefault(row["header"], []).append(plain[row["file_path"]])
-    parts = []
-    for header, files in groups.items():
-        # The header is known, so the reader gets its all-text schema directly
-        # and only skips each file's first line instead of reading it again.
-        names = next(csv.reader([header], quotechar='"', doublequote=True))
-        schema = StructType([StructField(n, StringType(), True) for n in names])
-        df = spark.read.options(**opts).schema(schema).csv(files)
-        parts.append(df.select(*[F.when(_nonempty(F.col(f"`{c}`")), F.col(f"`{c}`")).alias(c) for c in df.columns],
-                               plain_path(F.col("_metadata.file_path")).alias(SOURCE_FILE)))
-    if not parts:
-        return spark.createDataFrame([], f"{SOURCE_FILE} string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, names in headers.items():
+        groups.setdefault(tuple(names), []).append(path)
+    out = spark.createDataFrame([], f"{SOURCE_FILE} string")
+    for names, files in groups.items():
+        if names:  # a file whose first line is blank has no columns
+            df = spark.read.options(**opts).schema(StructType([StructField(n, StringType(), True) for n in names])).csv(files)
+            part = df.select(*[F.when(_nonempty(F.col(f"`{c}`")), F.col(f"`{c}`")).alias(c) for c in names],
+                             plain_path(F.col("_metadata.file_path")).alias(SOURCE_FILE))
+            out = part.unionByName(out, allowMissingColumns=True) if len(out.columns) == 1 else out.unionByName(part, allowMissingColumns=True)
     return out
 
 
@@ -138,82 +141,111 @@ def _hadoop_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _log(spark: SparkSession, location: str, step: str) -> DataFrame:
+    """Paths and reasons that earlier loads logged under ``step``."""
+    folder = f"{location.rstrip('/')}_loads/{step}"
+    if not _hadoop_exists(spark, folder):
+        return spark.createDataFrame([], LOG)
+    return spark.read.schema(LOG).parquet(folder)
+
+
+def _loaded_files(spark: SparkSession, table: str, location: str) -> DataFrame:
+    """``path`` of every file in the table.  The table itself is only asked about files of a load that was cut off."""
+    if not _hadoop_exists(spark, f"{location.rstrip('/')}_loads/begun"):
+        return spark.table(table).select(F.col(SOURCE_FILE).alias("path")).distinct()
+    done = _log(spark, location, "done").select("path")
+    unsure = [r["path"] for r in _log(spark, location, "begun").select("path").join(done, "path", "left_anti").collect()]
+    if not unsure:
+        return done
+    return done.union(spark.table(table).where(F.col(SOURCE_FILE).isin(unsure)).select(SOURCE_FILE).distinct())
+
+
+def refused_files(spark: SparkSession, location: str) -> DataFrame:
+    """``path, reason``: the files that the latest load of the table at ``location`` refused."""
+    latest = _log(spark, location, "refused")
+    return latest.where(F.col("load") == latest.agg(F.max("load")).first()[0]).where("path IS NOT NULL").select("path", "reason")
+
+
+def _misfits(rows: DataFrame, types: dict[str, str]) -> DataFrame:
+    """``path, reason`` of the files that hold values which do not fit the given types."""
+    bad = [F.when(F.count_if(_nonempty(F.col(f"`{c}`")) & ~parses_as(F.col(f"`{c}`"), t)) > 0, F.lit(f"column {c!r} holds values that are no {t}"))
+           for c, t in types.items() if t != "string"]
+    reasons = rows.groupBy(F.col(SOURCE_FILE).alias("path")).agg(F.concat_ws("; ", *bad).alias("reason"))
+    return reasons.where("reason != ''")
+
+
 def bulk_load(spark: SparkSession, table: str, source: str, location: str,
               csv_options: dict[str, str] | None = None, column_types: dict[str, str] | None = None,
-              other_type: str | None = None) -> DataFrame:
+              other_type: str | None = None, strict: bool = False) -> DataFrame:
     """Load the delimited files under ``source`` that the table does not hold yet.
 
     The first load creates the table at ``location``.  ``column_types`` declares
     the type of named columns and ``other_type`` that of all others; without it they
     get the narrowest type that holds their values.  A column without values keeps its
-    type, or is text if it is new.  Values that a declared or existing column type cannot hold
-    stop the load before anything is written.  Returns the table.
+    type, or is text if it is new.  A file with values that a declared or existing column
+    type cannot hold is refused, and tried again by the next load; :func:`refused_files`
+    tells why.  With ``strict``, one such file stops the load before anything is written.
+    Returns the table.
     """
     if _hadoop_exists(spark, location.rstrip("/") + "/_spark_metadata"):
         raise ValueError(f"{table} is written by a stream; batch appends would be invisible to its readers")
     exists = spark.catalog.tableExists(table)
-    listing = list_files(spark, source)
+    listing = list_files(spark, source).select("path")
     if exists:
-        loaded = spark.table(table).select(F.col(SOURCE_FILE).alias("path")).distinct()
-        listing = listing.join(loaded, "path", "left_anti")
-    plain = {r["file_path"]: r["path"] for r in listing.collect()}
-    if not plain:
+        listing = listing.join(_loaded_files(spark, table, location), "path", "left_anti")
+    paths = [r["path"] for r in listing.collect()]  # new files only
+    if not paths:
         return spark.table(table) if exists else spark.createDataFrame([], f"{SOURCE_FILE} string")
 
-    rows = read_by_header(spark, file_headers(spark, list(plain.values())), plain, csv_options).cache()
-    data_cols = [c for c in rows.columns if c != SOURCE_FILE]
-    incoming = infer_text_types(rows, data_cols)
     current = {f.name: f.dataType.simpleString() for f in spark.table(table).schema.fields} if exists else {}
-    filled = rows.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in data_cols]).first()
-    declared = {c: (column_types or {}).get(c, other_type) for c in data_cols}
-    for c, n in zip(data_cols, filled, strict=True):
-        if n == 0:
-            incoming[c] = current.get(c) or declared[c] or "string"
-    for c, t in declared.items():
-        if t is not None:
-            if merge_type(t, incoming[c]) != t:
-                rows.unpersist()
-                raise TypeError(f"column {c!r} holds {incoming[c]} values that its declared type {t} cannot hold")
-            incoming[c] = t
-
-    target: dict[str, str] = {}
-    for c, t in incoming.items():
-        have = current.get(c)
-        if have is not None and merge_type(have, t) != have:
-            rows.unpersist()
-            raise TypeError(f"column {c!r} holds {t} values that table {table} ({have}) cannot hold; nothing written")
-        target[c] = have or t
-
-    typed = rows.select(*[cast_text(F.col(f"`{c}`"), target[c]).alias(c) for c in data_cols], SOURCE_FILE)
-    if not exists:
-        order = data_cols + [SOURCE_FILE]
-        typed.select(*order).write.format("parquet").option("path", location).saveAsTable(table)
-    else:
-        added = [c for c in data_cols if c not in current]
-        if added:
-            cols = ", ".join(f"`{c}` {target[c].upper()}" for c in added)
-            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
-        order = [c for c in spark.table(table).columns]
-        typed.select(*[F.col(f"`{c}`") if c in typed.columns else F.lit(None).cast(current.get(c, "string")).alias(c)
-                       for c in order]).write.format("parquet").mode("append").saveAsTable(table)
-    rows.unpersist()
+    rows = read_by_header(spark, file_headers(spark, paths), csv_options).cache()
+    try:
+        fixed = {c: t for c in rows.columns if c != SOURCE_FILE
+                 and (t := current.get(c) or (column_types or {}).get(c, other_type)) is not None}
+        refused = {r["path"]: r["reason"] for r in _misfits(rows, fixed).collect()}
+        if refused and strict:
+            path, reason = min(refused.items())
+            raise TypeError(f"{path}: {reason}; nothing written")
+        log, load = f"{location.rstrip('/')}_loads", time.time_ns()
+        _write_log(spark, f"{log}/refused", load, refused or {None: None})
+        fitting = rows.where(~F.col(SOURCE_FILE).isin(list(refused))) if refused else rows
+        files = {path: None for path in paths if path not in refused}
+        if files:
+            _write_log(spark, f"{log}/begun", load, files)
+            _append(spark, table, fitting, fixed, current, location)
+            _write_log(spark, f"{log}/done", load, files)
+    finally:
+        rows.unpersist()
+    return spark.table(table) if spark.catalog.tableExists(table) else spark.createDataFrame([], f"{SOURCE_FILE} string")
+
+
+def _write_log(spark: SparkSession, folder: str, load: int, files: dict) -> None:
+    spark.createDataFrame([(path, reason, load) for path, reason in files.items()], LOG).coalesce(1).write.mode("append").parquet(folder)
+
+
+def _append(spark: SparkSession, table: str, rows: DataFrame, fixed: dict[str, str], current: dict[str, str], location: str) -> None:
+    """Write rows of text columns into the table with its types, which new columns get from their values."""
+    filled = rows.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in rows.columns]).first().asDict()
+    names = [c for c in rows.columns if c != SOURCE_FILE]
+    types = infer_text_types(rows, [c for c in names if c not in fixed]) | fixed
+    types = {c: types[c] if filled[c] or c in fixed else "string" for c in names}
+    typed = rows.select(*[cast_text(F.col(f"`{c}`"), types[c]).alias(c) for c in names], SOURCE_FILE)
+    if not current:
+        typed.write.format("parquet").option("path", location).saveAsTable(table)
+        return
+    if added := [c for c in names if c not in current]:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{c}` {types[c].upper()}' for c in added)})")
+    typed.select(*[F.col(f"`{c}`") if c in typed.columns else F.lit(None).cast(current.get(c, "string")).alias(c)
+                   for c in spark.table(table).columns]).write.format("parquet").mode("append").saveAsTable(table)
     spark.catalog.refreshTable(table)
-    return spark.table(table)
 
 
 def merged_schema(spark: SparkSession, source: str, csv_options: dict[str, str] | None = None) -> DataFrame:
     """Every header column name across the delimited files under ``source``
     with the one type that holds all its values and the number of files whose
     header has it (header-only files included)."""
-    plain = {r["file_path"]: r["path"] for r in list_files(spark, source).collect()}
-    headers = file_headers(spark, list(plain.values())).cache()
-    rows = read_by_header(spark, headers, plain, csv_options)
-    data_cols = [c for c in rows.columns if c != SOURCE_FILE]
-    types = infer_text_types(rows, data_cols)
-    type_df = spark.createDataFrame(list(types.items()), "column_name string, data_type string")
-    names = (headers.select("file_path", F.explode(F.array_distinct(F.split("header", ","))).alias("column_name"))
-                    .select("file_path", F.regexp_replace(F.trim("column_name"), '^"|"$', "").alias("column_name"))
-                    .groupBy("column_name").agg(F.count_distinct("file_path").alias("file_count")))
-    out = names.join(type_df, "column_name", "left").select(
-        "column_name", F.coalesce("data_type", F.lit("string")).alias("data_type"), "file_count")
-    return out
+    headers = file_headers(spark, [r["path"] for r in list_files(spark, source).collect()])
+    rows = read_by_header(spark, headers, csv_options)
+    types = infer_text_types(rows, [c for c in rows.columns if c != SOURCE_FILE])
+    files = Counter(name for names in headers.values() for name in dict.fromkeys(names))
+    return spark.createDataFrame([(c, types[c], files[c]) for c in types], "column_name string, data_type string, file_count long")

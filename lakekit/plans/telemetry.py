@@ -17,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakekit.functions.json import PASS_PAYLOAD_DDL, is_blank, is_json_object, json_fields, text_field
+from lakekit.functions.json import (
+    PASS_PAYLOAD_DDL, is_blank, is_json_object, json_fields, json_schema_of_sample, text_field,
+)
 from lakekit.functions.text import clean_kind
-from lakekit.operators.tables import reload_table, table_location
+from lakekit.operators.tables import describe_table, reload_table, table_location, view_from_frame, view_from_sql
 from lakekit.session import read_table, use_utc
 
 POND_COLUMNS = ["player_id", "event_name", "event_step", "event_params"]
@@ -150,8 +152,22 @@ def inspect_event(pond: DataFrame, step: int, name: str = "pass") -> DataFrame:
 
 def describe_parsed_passes(spark: SparkSession, data_dir: str, view: str = "single_player_pond_parsed") -> DataFrame:
     """Column names and types of the typed pass-event view."""
-    typed_pass_events(spark, data_dir).createOrReplaceTempView(view)
-    return spark.sql(f"DESCRIBE {view}")
+    view_from_frame(_pond(spark, data_dir), f"{view}_source")
+    view_from_sql(spark, f"SELECT player_id, event_name, event_step, from_json(event_params, '{PASS_PAYLOAD_DDL}') AS event_params "
+                         f"FROM {view}_source WHERE event_name = 'pass'", view)
+    return describe_table(spark, view)
+
+
+def sample_payload_schema(spark: SparkSession, data_dir: str, name: str = "pass") -> DataFrame:
+    """One event's payload (``event_params``) and the schema that Spark infers from it, as a start for declaring one.
+
+    The event is the first by step and player with a well-formed payload; without any there is no row.
+    """
+    params = F.col("event_params")
+    rows = _pond(spark, data_dir).where((F.col("event_name") == name) & is_json_object(params))
+    sample = rows.agg(F.min_by(params, F.struct("event_step", "player_id", "event_params"))).first()[0]
+    found = [] if sample is None else [(sample, json_schema_of_sample(spark, sample))]
+    return spark.createDataFrame(found, "event_params string, payload_schema string")
 
 
 def payload_schema(pond: DataFrame, name: str = "pass") -> DataFrame:

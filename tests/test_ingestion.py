@@ -56,10 +56,46 @@ def test_bulk_load_refuses_text_in_a_number_column_before_writing(spark, tmp_dir
     bulk.bulk_load(spark, t, src, f"{tmp_dir}/table")
     write(f"{src}/2.csv", "a,b\nTBD,y\n")
     with pytest.raises(TypeError):
-        bulk.bulk_load(spark, t, src, f"{tmp_dir}/table")
+        bulk.bulk_load(spark, t, src, f"{tmp_dir}/table", strict=True)
     assert spark.table(t).count() == 1
 
 
+def test_bulk_load_takes_the_files_that_fit_and_reports_the_others(spark, tmp_dir):
+    src, t, loc = f"{tmp_dir}/drops", f"lakekit.{name()}", f"{tmp_dir}/table"
+    tables.ensure_database(spark)
+    types = {"price": "double"}
+    write(f"{src}/1.csv", "id,price\n1,2.5\n2,\n")
+    write(f"{src}/2.csv", 'price,id\n"1,299.00",3\n4,4\n')
+    assert bulk.bulk_load(spark, t, src, loc, column_types=types).count() == 2
+    refused = bulk.refused_files(spark, loc).collect()
+    assert [(r["path"].rsplit("/", 1)[1], r["reason"]) for r in refused] == [("2.csv", "column 'price' holds values that are no double")]
+    write(f"{src}/2.csv", "price,id\n1299.00,3\n4,4\n")  # mended
+    write(f"{src}/3.csv", "price,id,colour\nTBD,x,red\n")
+    write(f"{src}/blank.csv", "\n\n")
+    out = bulk.bulk_load(spark, t, src, loc, column_types=types)
+    assert sorted((r["id"], r["price"]) for r in out.collect()) == [(1, 2.5), (2, None), (3, 1299.0), (4, 4.0)]
+    assert [r["reason"] for r in bulk.refused_files(spark, loc).collect()] == [
+        "column 'price' holds values that are no double; column 'id' holds values that are no bigint"]
+
+
+def test_a_load_that_was_cut_off_is_neither_repeated_nor_forgotten(spark, tmp_dir, monkeypatch):
+    src, t, loc = f"{tmp_dir}/drops", f"lakekit.{name()}", f"{tmp_dir}/table"
+    tables.ensure_database(spark)
+    append, log = bulk._append, bulk._write_log
+    write(f"{src}/1.csv", "a\n1\n")
+    bulk.bulk_load(spark, t, src, loc)
+    write(f"{src}/2.csv", "a\n2\n")
+    monkeypatch.setattr(bulk, "_append", lambda *a: 1 / 0)  # before the rows are written
+    with pytest.raises(ZeroDivisionError):
+        bulk.bulk_load(spark, t, src, loc)
+    monkeypatch.setattr(bulk, "_append", append)
+    monkeypatch.setattr(bulk, "_write_log", lambda s, folder, *a: log(s, folder, *a) if folder[-4:] != "done" else 1 / 0)  # and after
+    with pytest.raises(ZeroDivisionError):
+        bulk.bulk_load(spark, t, src, loc)
+    monkeypatch.setattr(bulk, "_write_log", log)
+    assert sorted(r["a"] for r in bulk.bulk_load(spark, t, src, loc).collect()) == [1, 2]
+
+
 def test_merged_schema_widens_to_string_when_groups_disagree(spark, tmp_dir):
     write(f"{tmp_dir}/d/1.csv", "a,b\n1,2\n")
     write(f"{tmp_dir}/d/2.csv", "b,a\nx,2.5\n")
