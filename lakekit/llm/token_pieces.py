@@ -4,25 +4,33 @@ The supported tokenizers split text at white space before they merge characters,
 so the ids of a text are the ids of its blank-separated pieces in a row.  A worker
 keeps the ids of pieces it has met, up to a fixed number of them.  Texts that hold the
 string of a special token are encoded whole, because the tokenizer cuts them there first.
+
+New words are merged by ``tiktoken``, which needs a twentieth of the time, with the merges
+of the same tokenizer file.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 #: A blank between white space on both sides: there the split depends on the neighbours.
 _LOOSE_BLANK = re.compile(r"\s (?:\s|\Z)")
 #: Where a text with loose blanks can still be split.
 _FIRM_BLANK = re.compile(r"(?<=\S) (?=\S)")
-#: Put between words that are encoded together: the first of these that is one token by itself.
-_MARKS = ("\n", " \x01")
-#: Words that cannot hold or disturb a mark.
-_PLAIN = re.compile(r"[^\s\x01]+").fullmatch
+#: How byte-level tokenizers split text before merging.
+_BYTE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: How the word-level tokenizer splits lower-case Latin text.
+_WORD_SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+#: Words that no rule on white space, case or accents can change in an unexpected way.
+_PLAIN_BYTES, _PLAIN_LATIN = re.compile(r"[^\s\x01]+").fullmatch, re.compile(r"[!-~À-ÖØ-öø-ÿ]+").fullmatch
+_WORD_END = "\x01"
 
 _ENCODERS: dict[str, "PieceEncoder"] = {}
 
@@ -32,6 +40,39 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class WordMerger:
+    """Merges the characters of many plain words at once, as the byte-pair model in a tokenizer file does."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        printed = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]  # bytes shown as themselves
+        others = [b for b in range(256) if b not in set(printed)]
+        byte_of = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
+        suffix = model.get("end_of_word_suffix") or ""
+        ranks = {}
+        for token, number in model["vocab"].items():
+            ended = bool(suffix) and token.endswith(suffix)
+            letters = token.removesuffix(suffix) if ended else token
+            if all(c in byte_of for c in letters):  # others are special tokens
+                ranks[bytes(byte_of[c] for c in letters) + _WORD_END.encode() * ended] = number
+        self._by_words = bool(suffix)
+        self._merges = tiktoken.Encoding("words", pat_str=r"[^\x01\n]+\x01|\n" if suffix else _BYTE_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._line_end = ranks[b"\n"]
+        self.is_plain = _PLAIN_LATIN if suffix else _PLAIN_BYTES
+
+    def ids(self, words: list[str]) -> list[bytes]:
+        """Each word's ids after a blank."""
+        if self._by_words:
+            text = _WORD_SPLIT.sub(rf"\g<0>{_WORD_END}", "\n".join([*words, ""]).lower())
+        else:
+            text = "".join([f" {w}\n" for w in words])
+        ids = np.array(self._merges.encode_ordinary(text), "<u4")
+        ends = (np.flatnonzero(ids == self._line_end) * 4).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *[e + 4 for e in ends[:-1]]], ends, strict=True)] if words else []
+
+
 class PieceEncoder:
     """Ids of texts as little-endian unsigned 32-bit bytes, with no special tokens added."""
 
@@ -41,24 +82,17 @@ class PieceEncoder:
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
         self._max = max_pieces
-        marks = [(m, self._tokenizer.encode(m, add_special_tokens=False).ids) for m in _MARKS]
-        self._mark = next(((m, ids[0]) for m, ids in marks if len(ids) == 1), None)
+        self._merger = WordMerger(path)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with its ids after a blank.  One call for many words costs half as much as a call each."""
-        plain = [w for w in words if _PLAIN(w)] if self._mark else []
-        for i in range(0, len(plain), 500):
-            part = plain[i:i + 500]
-            joined = "".join([f" {w}{self._mark[0]}" for w in part])
-            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-            ends = (np.flatnonzero(ids == self._mark[1]) * 4).tolist()
-            data = ids.tobytes()
-            yield from zip(part, [data[a:b] for a, b in zip([0, *[e + 4 for e in ends[:-1]]], ends, strict=True)], strict=True)
-        other = [w for w in words if not _PLAIN(w)] if self._mark else words
+        """Each word with its ids after a blank."""
+        plain = [w for w in words if self._merger.is_plain(w)]
+        yield from zip(plain, self._merger.ids(plain), strict=True)
+        other = [w for w in words if not self._merger.is_plain(w)]
         yield from zip(other, self._encode([" " + w for w in other]), strict=True)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
