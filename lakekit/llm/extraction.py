@@ -27,7 +27,7 @@ from lakekit.session import read_table
 MAX_MARKED = 2_000
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|\Z)"
-                    r"|<(/?)([a-zA-Z][\w:-]*)([^<>]*)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
+                    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+|[^<>]*)>|<[!?/][^>]*>|[^<]+|<""", re.S | re.I)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements that flow within a line; every other tag ends a block of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
@@ -42,6 +42,14 @@ SIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comm
                         r"search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?:$|[\s_-])", re.I)
 
 
+#: Names that deny or only mention furniture, as in ``has-sidebar``.
+MENTIONS = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without)[_-]\S+", re.I)
+#: Names of reader comments, which may well be longer than the text they are about.
+COMMENTS = re.compile(r"comments?|disqus|repl(?:y|ies)", re.I)
+#: An element with more than this part of a page's words is the page, whatever its name.
+MOST_WORDS = 0.8
+
+
 class Block(NamedTuple):
     """A run of text between block tags: its kind of element, the tags before it, and whether it is marked."""
     kind: str
@@ -52,49 +60,96 @@ class Block(NamedTuple):
     marked: bool
 
 
-def blocks(page: str) -> Iterator[Block]:
-    """The text blocks of a page, in order.  Unclosed and stray tags are tolerated."""
-    open_tags: list[tuple[str, str | None]] = []  # name, and the kind if the element is page furniture
+class _Open(NamedTuple):
+    """An open element, with what its ancestors say about text inside it."""
+    name: str
+    kind: str
+    side: str | None
+    named: int  # the innermost element with a furniture name, -1 for none
+    marked: bool
+
+
+class _Named:
+    """An element whose class, id or role names page furniture."""
+
+    def __init__(self, label: str, inside: int, start: int):
+        self.label, self.inside, self.start, self.words, self.marks = label, inside, start, None, False
+
+
+def blocks(page: str) -> list[Block]:
+    """The text blocks of a page, in order.  Unclosed and stray tags are tolerated.
+
+    A furniture name is not believed of an element that holds the marked text or nearly all words.
+    """
+    open_tags = [_Open("", "", None, -1, False)]
+    counts: Counter[str] = Counter()  # open elements by name, so that a stray end tag costs nothing
+    found: list[tuple[_Open, int, int, str]] = []
+    named: list[_Named] = []
     run: list[str] = []
-    tags = 0
+    tags = words = 0
 
-    def block() -> Block | None:
-        text = " ".join(html.unescape("".join(run)).split())
-        run.clear()
-        if not text:
-            return None
-        side = next((kind for _, kind in open_tags if kind), None)
-        kind = side or next((name for name, _ in reversed(open_tags) if name not in MARKS), "")
-        return Block(kind, side is not None, tags, text.count(" ") + 1, text, any(n in MARKS for n, _ in open_tags))
-
-    for token in _TOKEN.finditer(page):
-        name = token[3]
-        if name is None:
+    def close() -> None:
+        element = open_tags.pop()
+        counts[element.name] -= 1
+        if element.named != open_tags[-1].named:
+            named[element.named].words = words - named[element.named].start
+
+    for token in (*_TOKEN.finditer(page), None):
+        name = token and token[3]
+        if token and name is None:
             text = token[0]
             if text[0] != "<" or text == "<":
                 run.append(text)
             continue
-        name = name.lower()
+        name = name.lower() if name else ""
         if name in INLINE:
             tags += 1
             continue
-        if (found := block()) is not None:
-            yield found
+        text = " ".join(html.unescape("".join(run)).split())
+        run.clear()
+        if text:
+            found.append((open_tags[-1], tags, text.count(" ") + 1, text))
+            words += found[-1][2] if open_tags[-1].side is None else 0
             tags = 0
+        if not token:
+            break
         tags += 1
         if token[2]:
-            at = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-            if at is not None:
-                del open_tags[at:]
+            while counts[name] and open_tags[-1].name != name:
+                close()
+            if counts[name]:
+                close()
         elif name not in VOID and not token[4].endswith("/"):
-            if open_tags and open_tags[-1][0] == "p":
-                open_tags.pop()  # a new block closes an open paragraph
+            if open_tags[-1].name == "p":
+                close()  # a new block closes an open paragraph
+            above, mark = open_tags[-1], name in MARKS
             labels = " ".join(filter(None, (x for m in _NAMED.findall(token[4]) for x in m))) if token[4] else ""
-            side = name in SIDE_ELEMENTS or (name not in ("html", "body") and name not in MARKS and SIDE_NAMES.search(labels))
-            header = name == "header" and not any(n in MARKS for n, _ in open_tags)
-            open_tags.append((name, f"{name}.{labels}"[:60] if side or header else None))
-    if (found := block()) is not None:
-        yield found
+            label = f"{name}.{labels}"[:60]
+            side = name in SIDE_ELEMENTS or (name == "header" and not above.marked)
+            inside = above.named
+            if not side and not mark and name not in ("html", "body") and labels and SIDE_NAMES.search(MENTIONS.sub("", labels)):
+                named.append(_Named(label, inside, words))
+                inside = len(named) - 1
+            if mark and inside >= 0:
+                named[inside].marks = True
+            open_tags.append(_Open(name, above.kind if mark else name, above.side or (label if side else None), inside, above.marked or mark))
+            counts[name] += 1
+    while len(open_tags) > 1:
+        close()
+
+    for element in reversed(named):
+        if element.marks and element.inside >= 0:
+            named[element.inside].marks = True
+    furniture: list[str | None] = []  # for each named element, the label of the outermost one that is believed
+    for element in named:
+        whole = element.words > MOST_WORDS * words and not COMMENTS.search(element.label)
+        outer = furniture[element.inside] if element.inside >= 0 else None
+        furniture.append(outer or (None if element.marks or whole else element.label))
+    out = []
+    for element, n_tags, n_words, text in found:
+        side = (furniture[element.named] if element.named >= 0 else None) or element.side
+        out.append(Block(side or element.kind, side is not None, n_tags, n_words, text, element.marked))
+    return out
 
 
 def learn_weights(counts: Mapping[str, tuple[int, int]]) -> dict[str, float]:
@@ -106,7 +161,7 @@ def learn_weights(counts: Mapping[str, tuple[int, int]]) -> dict[str, float]:
 
 def main_text(page: str, weights: Mapping[str, float], tag_weight: float = -0.05) -> str:
     """The text of the page's best run of blocks, without page furniture; blocks are joined by a blank."""
-    found = list(blocks(page))
+    found = blocks(page)
     best, best_run, total, start = 0.0, (0, 0), 0.0, 0
     for i, b in enumerate(found):
         word = 0.0 if b.side else weights.get(b.kind, 0.5)  # furniture is left out, so it need not end a run

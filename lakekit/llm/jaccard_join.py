@@ -168,11 +168,13 @@ def clusters(spark: SparkSession, sets: DataFrame, average: float, percent: int
     """``(id, component)``: documents joined by as many leading shingles as a link needs."""
     rows = sets.select(F.explode("leads").alias("key"), "n_shingles", "doc_id")
     common = F.shiftright("key", 52) > int(frequency_steps(average + COMMON))
-    anchors = rows.where(common).select(F.col("doc_id").alias("u"), (-F.abs(F.xxhash64("key")) - 2).alias("v"))
+    frequent = rows.where(common)
+    first = frequent.groupBy("key").agg(F.min("doc_id").alias("v"))  # stands for all documents with the shingle
+    anchors = frequent.join(first, "key").select(F.col("doc_id").alias("u"), "v")
     met = (rows.where(~common).repartition("key").sortWithinPartitions("key", "n_shingles", "doc_id")
            .mapInArrow(_meetings(percent), "u long, v long, need long")
            .groupBy("u", "v").agg(F.min("need").alias("need"), F.count(F.lit(1)).alias("shared")).where("shared >= need"))
-    return components(spark, met.select("u", "v").union(anchors)).where("id >= 0")
+    return components(spark, met.select("u", "v").union(anchors))
 
 
 class Tile:

@@ -1,8 +1,8 @@
 """Web archives: a sharded WARC writer with a manifest, and a reader.
 
-Records are put in id order and split over shards.  Each task writes compressed
-records, one gzip member each, and rolls to a new file when the compressed size reaches
-a limit.  Files are written under temporary names; the manifest lists those of the tasks
+Records are put in id order and split over shards at fixed ids, which depend on nothing but
+the table.  Each task writes the compressed records of a shard, one gzip member each, and
+rolls to a new file when the compressed size reaches a limit.  Files are written under temporary names; the manifest lists those of the tasks
 that succeeded, and only these get their final names.  Repeating a task or the commit is
 harmless, and the same input gives the same files.
 """
@@ -17,15 +17,19 @@ import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.session import read_table, scratch_dir
 
 FILE_BYTES = 256 << 20
+#: Pages that a shard should hold, and how many shards there are at most; larger ones have more files.
+SHARD_PAGES, MAX_SHARDS = 2_000, 10_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 DATE = "1970-01-01T00:00:00Z"
 MANIFEST = "temporary string, name string, records long, bytes long"
@@ -36,6 +40,11 @@ class Page(NamedTuple):
     url: str
     payload: bytes
     refers_to: int | None
+    refers_url: str
+
+
+def record_id(page_id: int, url: str) -> str:
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url}')}>"
 
 
 def payload_digest(payload: bytes) -> str:
@@ -48,30 +57,43 @@ def record(page: Page, date: str = DATE) -> bytes:
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page.payload)}\r\n\r\n").encode()
     block = http if page.refers_to is not None else http + page.payload
     uri = " ".join(page.url.split())
-    name = uuid.uuid5(uuid.NAMESPACE_URL, f"{page.page_id} {page.url}")
-    head = ["WARC/1.1", f"WARC-Type: {'response' if page.refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:uuid:{name}>",
+    head = ["WARC/1.1", f"WARC-Type: {'response' if page.refers_to is None else 'revisit'}", f"WARC-Record-ID: {record_id(page.page_id, page.url)}",
             f"WARC-Date: {date}", f"WARC-Target-URI: {uri}", f"WARC-Payload-Digest: sha1:{payload_digest(page.payload)}",
             f"WARC-Block-Digest: sha1:{payload_digest(block)}", f"X-Page-ID: {page.page_id}"]
     if page.refers_to is not None:
-        head += [f"WARC-Profile: {REVISIT_PROFILE}", f"X-Refers-To-Page-ID: {page.refers_to}"]
+        head += [f"WARC-Profile: {REVISIT_PROFILE}", f"WARC-Refers-To: {record_id(page.refers_to, page.refers_url)}",
+                 f"WARC-Refers-To-Target-URI: {' '.join(page.refers_url.split())}", f"WARC-Refers-To-Date: {date}",
+                 f"X-Refers-To-Page-ID: {page.refers_to}"]
     head += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[Page]:
     """A revisit's marker stands just before its page."""
-    marked, target = None, None
+    marked, target, target_url = None, None, ""
     for batch in batches:
         for page_id, refers_to, url, payload in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if refers_to is not None:
-                marked, target = page_id, refers_to
+                marked, target, target_url = page_id, refers_to, url or ""
             else:
-                yield Page(page_id, url or "", payload or b"", target if marked == page_id else None)
+                yield Page(page_id, url or "", payload or b"", target if marked == page_id else None, target_url)
+
+
+def _uri(spark: SparkSession, folder: str) -> str:
+    """The folder as a full URI; a plain path lies in the cluster's default file system, as for Spark."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return full if "://" in full else full.replace(":/", ":///", 1)
 
 
-def _uri(folder: str) -> str:
-    """A plain path as a URI."""
-    return folder if "://" in folder else f"file://{folder.removeprefix('file:')}"
+def shard_of(pages: DataFrame) -> tuple[int, Column]:
+    """The number of shards, and the shard of a ``page_id``: bounds are taken from the ids with the smallest hashes."""
+    shards = min(MAX_SHARDS, max(1, pages.count() // SHARD_PAGES))
+    sample = sorted(r[0] for r in pages.where("page_id IS NOT NULL").select("page_id").orderBy(F.xxhash64("page_id"), "page_id")
+                    .limit(20 * shards).collect())
+    bounds = np.array([sample[i * len(sample) // shards] for i in range(1, shards)] if sample else [], np.int64)
+    find = F.pandas_udf(lambda ids: pd.Series(np.searchsorted(bounds, ids.to_numpy(), "right")), "long")
+    return shards, find(F.coalesce("page_id", F.lit(-1 << 63)))
 
 
 def _write_shard(folder: str, file_bytes: int):
@@ -117,11 +139,12 @@ def _commit(folder: str):
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """``(page_id, refers_to)`` for pages whose payload equals that of a page with a larger id."""
-    digests = pages.select("page_id", F.sha1(F.coalesce("html", F.lit(b""))).alias("digest"))
-    last = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.min("page_id").alias("least"))
-    repeated = last.where("least < refers_to").drop("least")
-    return digests.join(repeated, "digest").where("page_id < refers_to").select("page_id", "refers_to")
+    """``(page_id, refers_to, url)`` for pages whose payload equals that of a page with a larger id, with its url."""
+    digests = pages.select("page_id", "url", F.sha1(F.coalesce("html", F.lit(b""))).alias("digest"))
+    last = digests.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("last"), F.min("page_id").alias("least"))
+    repeated = last.where("least < last.page_id").select("digest", F.col("last.page_id").alias("refers_to"), F.col("last.url").alias("last_url"))
+    found = digests.join(repeated, "digest").where("page_id < refers_to")
+    return found.select("page_id", "refers_to", F.col("last_url").alias("url"))
 
 
 def write_warc(spark: SparkSession, pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, id_col: str = "page_id",
@@ -136,12 +159,14 @@ def write_warc(spark: SparkSession, pages: DataFrame, folder: str, file_bytes: i
     """
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                         F.col(html_col).cast("binary").alias("html"))
-    uri = _uri(folder)
+    uri = _uri(spark, folder)
     store, root = fs.FileSystem.from_uri(uri)
     store.create_dir(root, recursive=True)
-    marks = revisits(rows).select("page_id", "refers_to", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("html"))
+    marks = revisits(rows).select("page_id", "refers_to", "url", F.lit(None).cast("binary").alias("html"))
     both = rows.select("page_id", F.lit(None).cast("long").alias("refers_to"), "url", "html").union(marks)
-    ordered = both.repartitionByRange("page_id").sortWithinPartitions("page_id", F.col("refers_to").desc_nulls_last(), "url")
+    shards, shard = shard_of(rows)
+    ordered = (both.withColumn("shard", shard).repartitionById(shards, F.col("shard").cast("int")).drop("shard")
+               .sortWithinPartitions("page_id", F.col("refers_to").desc_nulls_last(), "url", "html"))
     written = ordered.mapInArrow(_write_shard(uri, file_bytes), MANIFEST)
     written.write.parquet(f"{folder}/_manifest")
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/_manifest")
@@ -198,9 +223,9 @@ def _read_files(folder: str):
 
 
 def read_warc(manifest: DataFrame, folder: str) -> DataFrame:
-    """The records of the files that a manifest lists."""
-    files = manifest.select("name").repartition("name")
-    return files.mapInArrow(_read_files(_uri(folder)), "page_id long, url string, payload_bytes long, payload_digest string, "
+    """The records of the files that a manifest lists; each file can be read by a task of its own."""
+    files = manifest.select("name")
+    return files.repartition(max(files.count(), 1)).mapInArrow(_read_files(_uri(manifest.sparkSession, folder)), "page_id long, url string, payload_bytes long, payload_digest string, "
                                               "record_type string, refers_to long, payload binary")
 
 
