@@ -11,7 +11,6 @@ of the same tokenizer file.
 
 from __future__ import annotations
 
-import json
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -41,17 +40,15 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class WordMerger:
-    """Merges the characters of many plain words at once, as the byte-pair model in a tokenizer file does."""
+    """Merges the characters of many plain words at once, as the tokenizer's byte-pair model does."""
 
-    def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
+    def __init__(self, tokenizer: Tokenizer):
         printed = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]  # bytes shown as themselves
         others = [b for b in range(256) if b not in set(printed)]
         byte_of = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
-        suffix = model.get("end_of_word_suffix") or ""
+        suffix = tokenizer.model.end_of_word_suffix or ""
         ranks = {}
-        for token, number in model["vocab"].items():
+        for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
             ended = bool(suffix) and token.endswith(suffix)
             letters = token.removesuffix(suffix) if ended else token
             if all(c in byte_of for c in letters):  # others are special tokens
@@ -82,7 +79,7 @@ class PieceEncoder:
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
         self._max = max_pieces
-        self._merger = WordMerger(path)
+        self._merger = WordMerger(self._tokenizer)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
