@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from lakekit.session import read_table, scratch_dir
 
 BLOCK_CHARS = 200_000
+#: Blocks grow with the corpus so that the schedule, which the driver computes, has about this many at most.
+MAX_BLOCKS = 1_000_000
 #: Documents are numbered in groups of about this many, so that no source is numbered by one task.
 GROUP_ROWS = 5_000
 #: Blocks of the schedule that the driver holds at a time.
@@ -88,6 +90,7 @@ def mix(spark: SparkSession, docs: DataFrame, weights: Mapping[str, float] | Non
     from its target; when a source ends, the others keep their relative weights.  No
     document is dropped or repeated.
 
+    Blocks hold ``block_chars`` characters, or a millionth of the corpus if that is more.
     ``weights`` maps each source to its weight; sources it lacks are an error.  Without
     it, weights are the sources' volumes to the power 0.7.  A null source counts as "",
     a null text as empty; repeated rows are placed each time; an empty table gives an
@@ -103,6 +106,7 @@ def mix(spark: SparkSession, docs: DataFrame, weights: Mapping[str, float] | Non
     weights = weights or smoothed_weights({s: r["chars"] for s, r in found.items()})
     if missing := sorted(found.keys() - weights.keys()):
         raise ValueError(f"sources without a weight: {missing[:5]}")
+    block_chars = max(block_chars, -(-sum(r["chars"] for r in found.values()) // MAX_BLOCKS))
     schedule = _written_schedule(spark, {s: weights[s] for s in found},
                                  {s: r["chars"] // block_chars + 1 for s, r in found.items()})
 

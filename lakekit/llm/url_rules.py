@@ -16,6 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.llm.staging import stage
 from lakekit.session import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -69,20 +70,49 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(names, folders, F.coalesce(keys, F.array().cast("array<string>"))))
 
 
-def mine_block_rules(examples: DataFrame, min_support: float = MIN_SUPPORT,
+def token_groups(examples: DataFrame, min_support: float) -> DataFrame:
+    """``(alike, rows, blocked)``: tokens that stand in the same examples, for those frequent in blocked ones.
+
+    Each example has few tokens, so only some hundreds of them can reach the support.
+    """
+    sets = examples.groupBy("tokens", "verdict").agg(F.count(F.lit(1)).alias("rows"))
+    blocked = F.sum(F.when(F.col("verdict") == "block", F.col("rows")).otherwise(0))
+    least = min_support * examples.count()
+    tokens = (sets.select("verdict", "rows", F.xxhash64("tokens", "verdict").alias("place"), F.explode("tokens").alias("token"))
+              .groupBy("token").agg(F.sum("rows").alias("rows"), blocked.alias("blocked"), F.bit_xor("place").alias("places"))
+              .where((F.col("blocked") >= least) & (F.col("blocked") > 0)))
+    return tokens.groupBy("places", "rows", "blocked").agg(F.sort_array(F.collect_list("token")).alias("alike")).drop("places")
+
+
+def mine_block_rules(spark: SparkSession, examples: DataFrame, min_support: float = MIN_SUPPORT,
                      min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """``(rule_tokens, confidence)``: token combinations that go with blocking in ``examples`` (``tokens, verdict``)."""
-    baskets = examples.select(F.concat("tokens", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
+    """``(rule_tokens, confidence)``: token combinations that go with blocking in ``examples`` (``tokens, verdict``).
+
+    ``rule_tokens`` is an array of groups; a URL meets the rule if it holds a token of each.
+    Tokens that always occur together are mined as one item, and a token that is enough
+    for a rule is not combined further.  Both would only add rules that block the same
+    URLs, and their number doubles with each such token.
+    """
+    groups = stage(spark, token_groups(examples, min_support), "url-tokens")
+    confidence = F.col("blocked") / F.col("rows")
+    single = groups.where(confidence >= min_confidence).select(F.array("alike").alias("rule_tokens"), confidence.alias("confidence"))
+    unsure = groups.where(confidence < min_confidence).select(F.element_at("alike", 1).alias("item"), "alike")
+    items = [r["item"] for r in unsure.select("item").collect()]  # frequent tokens only
+    if len(items) < 2:
+        return single
+    baskets = examples.select(F.concat(F.array_intersect("tokens", F.lit(items)), F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    rules = model.associationRules.where(F.array_contains("consequent", BLOCKED))
-    return rules.select(F.sort_array("antecedent").alias("rule_tokens"), "confidence")
+    rules = model.associationRules.where(F.array_contains("consequent", BLOCKED)).select("antecedent", "confidence")
+    combined = (rules.withColumn("item", F.explode("antecedent")).join(unsure, "item").groupBy("antecedent", "confidence")
+                .agg(F.sort_array(F.collect_list("alike")).alias("rule_tokens")))
+    return single.unionByName(combined.select("rule_tokens", "confidence"))
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """``(url, confidence)`` for each of ``urls`` (``url, tokens``) that holds all tokens of some rule."""
-    index = rules.withColumn("token", F.element_at("rule_tokens", -1))  # paths and queries sort last and are rarer than hosts
+    """``(url, confidence)`` for each of ``urls`` (``url, tokens``) that meets some rule."""
+    index = rules.withColumn("token", F.explode(F.element_at("rule_tokens", -1)))  # paths and queries sort last and are rarer than hosts
     met = urls.select("url", "tokens", F.explode("tokens").alias("token")).join(index, "token")
-    whole = met.where(F.size(F.array_except("rule_tokens", "tokens")) == 0)
+    whole = met.where(F.forall("rule_tokens", lambda alike: F.arrays_overlap(alike, F.col("tokens"))))
     return whole.groupBy("url").agg(F.max("confidence").alias("confidence"))
 
 
@@ -103,7 +133,7 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: Sequence[UrlRule] =
     judged = rows.withColumn("rule", rule).withColumn("given", verdict)
     tokens = judged.withColumn("tokens", url_tokens(F.col("url"), F.col("host"), F.col("path")))
     examples = tokens.where(F.col("rule").isNotNull()).select("tokens", F.col("given").alias("verdict"))
-    mined = mine_block_rules(examples, min_support, min_confidence)
+    mined = mine_block_rules(spark, examples, min_support, min_confidence)
     rest = tokens.where(F.col("rule").isNull() & F.col("url").isNotNull()).select("url", "tokens").distinct()
     blocked = match_rules(rest, mined).withColumnRenamed("url", "met_url")
     return judged.join(blocked, F.col("rule").isNull() & (F.col("url") == F.col("met_url")), "left").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -183,6 +184,13 @@ def test_mixed_stream_follows_the_weights(spark, monkeypatch):
         assert all(abs(given[s] - t * w) < 1 + 1e-9 for s, w in weights.items())
 
 
+def test_blocks_grow_with_the_corpus(spark, texts, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_BLOCKS", 20)
+    rows = mixing.mix(spark, _docs(spark, texts), block_chars=1).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
+    assert len({r["slot"] for r in rows}) <= 20 + 3  # each of three sources may end with a part of a block
+
+
 def test_mixing_keeps_every_row(spark, texts):
     rows = mixing.mix(spark, _docs(spark, texts), {"a": 2, "b": 1, "": 1}, block_chars=500).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(len(texts)))
@@ -200,6 +208,36 @@ def test_url_rules(spark):
     assert got[7] == ("org/", "allow")
 
 
+def test_mined_rules_block_what_trying_all_combinations_blocks(spark):
+    rng = random.Random(11)
+    rows = []
+    for _ in range(400):
+        tokens = {t for t in "abcdef" if rng.random() < 0.5}
+        tokens |= {"a2", "a3"} if "a" in tokens else set()  # always together
+        bad = {"a", "b"} <= tokens or "f" in tokens and rng.random() < 0.95
+        rows.append((sorted(tokens), "block" if bad else "allow"))
+    few, sure = 0.02, 0.9
+    baskets = [(set(t), v == "block") for t, v in rows]
+
+    def is_rule(tokens):
+        fits = [bad for basket, bad in baskets if tokens <= basket]
+        return sum(fits) >= few * len(rows) and sum(fits) >= sure * len(fits)
+
+    names = ["a", "a2", "a3", *"bcdef"]
+    rules = [set(c) for k in range(1, len(names) + 1) for c in combinations(names, k) if is_rule(set(c))]
+    urls = [("".join(c), list(c)) for k in range(1, 5) for c in combinations(names, k)]
+    mined = url_rules.mine_block_rules(spark, spark.createDataFrame(rows, "tokens array<string>, verdict string"), few, sure)
+    got = {r["url"] for r in url_rules.match_rules(spark.createDataFrame(urls, "url string, tokens array<string>"), mined).collect()}
+    assert got == {url for url, tokens in urls if any(r <= set(tokens) for r in rules)} and 0 < len(got) < len(urls)
+
+
+def test_thirty_shared_query_keys_are_mined_as_one(spark):
+    query = "&".join(f"k{i}=1" for i in range(30))
+    urls = [f"http://{'ab'[i % 2]}.com/{'de' if i % 3 else 'fr'}/{i}?{query}" for i in range(300)] + [f"http://c.net/x?{query}", "http://c.net/de/"]
+    got = url_rules.judge_urls(spark, spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert {r["page_id"]: r["verdict"] for r in got if r["page_id"] >= 300} == {300: "allow", 301: "block"}
+
+
 def test_archives_round_trip(spark, tmp_dir):
     pages = [(3, "http://a/1", "<p>é</p>"), (5, "http://a/2", "<p>é</p>"), (7, None, None), (8, "http://b/\r\n", ""), (9, "u", "x" * 100_000)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
