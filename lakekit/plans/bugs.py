@@ -430,6 +430,17 @@ def bug_count_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_rollup(bugs)
 
 
+def opened_and_closed(bugs: DataFrame, tracking: DataFrame, lookup: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The day each bug was opened, with its severity, and the day of those that now stand closed."""
+    opened = (bugs.select(*BUG_KEY, "severity", F.to_date(parse_tracker_time("createdtime_local")).alias("day"))
+                  .where(F.col("day").isNotNull()).dropDuplicates(BUG_KEY))
+    cur = current_status(tracking, lookup)
+    is_closed = F.col("status_name").contains(CLOSED_MARK) | (F.col("status_name") == F.lit(RESOLVED))
+    closed = (cur.where(is_closed).select(*BUG_KEY, F.to_date("status_time").alias("day"))
+                 .join(opened.select(*BUG_KEY), BUG_KEY, "left_semi"))
+    return opened, closed
+
+
 def backlog_daily(bugs: DataFrame, tracking: DataFrame, lookup: DataFrame) -> DataFrame:
     """Daily opened, closed and open backlog, every day of the span included.
 
@@ -438,12 +449,7 @@ def backlog_daily(bugs: DataFrame, tracking: DataFrame, lookup: DataFrame) -> Da
     checkpointed, so its bounds and the spine join do not recompute the joins.
     """
     checkpoint_root(bugs.sparkSession)
-    opened = (bugs.select(*BUG_KEY, F.to_date(parse_tracker_time("createdtime_local")).alias("day"))
-                  .where(F.col("day").isNotNull()).dropDuplicates(BUG_KEY))
-    cur = current_status(tracking, lookup)
-    is_closed = F.col("status_name").contains(CLOSED_MARK) | (F.col("status_name") == F.lit(RESOLVED))
-    closed = (cur.where(is_closed).select(*BUG_KEY, F.to_date("status_time").alias("day"))
-                 .join(opened.select(*BUG_KEY), BUG_KEY, "left_semi"))
+    opened, closed = opened_and_closed(bugs, tracking, lookup)
     events = (opened.select("day", F.lit(1).alias("o"), F.lit(0).alias("c"))
               .unionByName(closed.select("day", F.lit(0).alias("o"), F.lit(1).alias("c")))
               .groupBy("day").agg(F.sum("o").alias("opened"), F.sum("c").alias("closed"))
@@ -469,6 +475,35 @@ def open_bug_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog_daily(bugs, tracking, lookup)
 
 
+def survival_curve(bugs: DataFrame, tracking: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per severity and age: bugs that reached it, bugs closed at it, and the share still open after it.
+
+    This is the Kaplan-Meier estimate: a bug that is still open counts up to its age on the
+    last day of the data.  Bugs are counted per severity and day first, so
+    the windows work on a few rows per day, whatever the number of bugs.
+    """
+    opened, closed = opened_and_closed(bugs, tracking, lookup)
+    each = opened.join(closed.withColumnRenamed("day", "end"), BUG_KEY, "left")
+    age = F.when(F.col("end").isNotNull(), F.greatest(F.datediff("end", "day"), F.lit(0)))
+    days = (each.groupBy("severity", age.alias("age"), F.when(F.col("end").isNull(), F.col("day")).alias("open_since"))
+            .agg(F.count(F.lit(1)).alias("n"), F.max(F.greatest("day", "end")).alias("latest")))
+    last = F.max("latest").over(Window.partitionBy())
+    has_end = F.col("open_since").isNull()
+    ages = (days.select("severity", "n", F.when(has_end, F.col("age")).otherwise(F.datediff(last, "open_since")).alias("days_open"),
+                        F.when(has_end, F.col("n")).otherwise(0).alias("ended"))
+            .groupBy("severity", "days_open").agg(F.sum("n").alias("n"), F.sum("ended").alias("closed")))
+    by_age = Window.partitionBy("severity").orderBy("days_open")
+    older = by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    at_risk = ages.select("severity", "days_open", F.sum("n").over(older).alias("at_risk"), "closed").where("closed > 0")
+    share = F.product(1 - F.col("closed") / F.col("at_risk")).over(by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return at_risk.withColumn("open_share", share)
+
+
+def bug_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of bugs still open after so many days, per severity."""
+    return survival_curve(*_tables(spark, data_dir, "bugs", "bugtracking", "progress_status_lookup"))
+
+
 def weekly_found_by_team(bugs: DataFrame) -> DataFrame:
     """Bugs found per team per week (weeks start on Monday), with running totals."""
     created = F.to_date(parse_tracker_time("createdtime_local"))

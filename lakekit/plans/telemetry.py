@@ -263,6 +263,15 @@ def player_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_summary(_pond(spark, data_dir))
 
 
+def play_by_player(pond: DataFrame) -> DataFrame:
+    """Per player: distinct matches (payload text ``mid``) and scores."""
+    params = F.col("event_params")
+    mid = F.when(is_json_object(params), text_field(params, "mid"))
+    return (pond.dropDuplicates(POND_COLUMNS).groupBy("player_id")
+                .agg(F.count_distinct(mid).alias("matches"),
+                     F.count_if(clean_kind(F.col("event_name")) == "score").alias("scores")))
+
+
 def completion_by_player(pond: DataFrame) -> DataFrame:
     """Per player: passes with an outcome list, completed passes, percentage."""
     passes = clean_passes(pond).where(_has_outcome_list())
