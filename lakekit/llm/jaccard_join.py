@@ -3,9 +3,11 @@
 Every pair at or above the threshold is linked; nothing is estimated.
 
 1. A fixed-size count sketch over all shingles gives one order for them, rare ones first.
-2. Documents with equal sets become one.  Two sets that reach the threshold share an
-   element among the first few of each in that order, so documents that share none of
-   these never meet.  Sharing one joins documents into a cluster.
+2. Documents with equal sets become one.  Sets are cut into small parts by the shingles'
+   hashes.  If two sets reach the threshold, so does at least one pair of their parts, and
+   such parts share an element among the first few of each in that order.  Documents meet
+   at these elements.  A bitmap of the part travels with each, so that only documents whose
+   parts may be similar enough are joined into a cluster, however many share the element.
 3. Clusters are compared in tiles of bounded size.  Inside a tile, documents are sorted
    by set size, which bounds the partners of each to a band.  Hashed bitmaps bound the
    overlap from above, and what remains is settled by intersecting the sorted sets.
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakekit.llm.components import components
+from lakekit.llm.components import components, local_labels
 from lakekit.llm.id_filter import rows_listed, rows_not_listed
 from lakekit.llm.shingles import shingle_sets
 from lakekit.llm.staging import stage
@@ -35,33 +37,41 @@ PERCENT = 75
 SKETCH_SLOTS = 1 << 20
 #: Counters travel in chunks, so that their sums are spread over tasks.
 CHUNK = 1 << 14
-#: Shingles counted this much above the average slot are common: their documents meet at an anchor.
-COMMON = 20_000
-#: Documents that share a shingle are paired up to this number; more are joined to the first of them.
-SHORT_RUN = 8
+#: Documents that share a leading shingle are compared pair by pair up to this number; more are searched group by group.
+SHORT_RUN = 64
+#: Leading shingles that a task looks at together.
+RUN_ROWS = 500_000
 #: Documents in one part of a cluster.
 TILE_ROWS = 1_000
+DESCRIBED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("chunk", pa.int32()), ("counts", pa.binary())])
 
 
 def _slot(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(SKETCH_SLOTS - 1)).astype(np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Map task: size and digest of every document's set, and at the end the task's part of the count sketch."""
     counts = np.zeros(SKETCH_SLOTS, np.int64)
     for batch in batches:
-        run: list[np.ndarray] = []
-        for s in shingle_sets(batch.column(0)):
+        sizes, digests, run = [], [], []
+        for s in shingle_sets(batch.column(1)):
+            sizes.append(len(s))
+            digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
             run.append(_slot(s))
             if len(run) == 2_000:
                 counts += np.bincount(np.concatenate(run), minlength=SKETCH_SLOTS)
                 run = []
         if run:
             counts += np.bincount(np.concatenate(run), minlength=SKETCH_SLOTS)
+        yield _described(batch.num_rows, doc_id=batch.column(0), n_shingles=sizes, digest=digests)
     if counts.any():
         parts = counts.reshape(-1, CHUNK)
-        yield pa.record_batch([pa.array(np.arange(len(parts), dtype=np.int32)),
-                               pa.array([p.astype("<u4").tobytes() for p in parts], pa.binary())], ["chunk", "counts"])
+        yield _described(len(parts), chunk=np.arange(len(parts)), counts=[p.astype("<u4").tobytes() for p in parts])
+
+
+def _described(n: int, **columns) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in DESCRIBED], schema=DESCRIBED)
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,108 +83,149 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [np.minimum(v, 2**32 - 1).astype("<u4").tobytes() for v in total.values()], pa.binary())], ["chunk", "counts"])
 
 
-def shingle_counts(texts: DataFrame) -> np.ndarray:
-    """How often the shingles of each sketch slot occur in all documents (the one column of ``texts``)."""
+def shingle_counts(parts: DataFrame) -> np.ndarray:
+    """How often the shingles of each sketch slot occur in all documents, from the tasks' ``(chunk, counts)``."""
     out = np.zeros(SKETCH_SLOTS, np.uint32)
-    parts = texts.mapInArrow(_count, "chunk int, counts binary").repartition("chunk").mapInArrow(
-        _add, "chunk int, counts binary")
-    for r in parts.collect():  # 4 MB for any input
+    for r in parts.repartition("chunk").mapInArrow(_add, "chunk int, counts binary").collect():  # 4 MB for any input
         out[r["chunk"] * CHUNK:(r["chunk"] + 1) * CHUNK] = np.frombuffer(r["counts"], "<u4")
     return out
 
 
 def frequency_steps(counts: np.ndarray | float) -> np.ndarray:
-    """Counts on a logarithmic scale of 64 steps per doubling, which fits 11 bits."""
+    """Counts on a logarithmic scale of 64 steps per doubling, which fits 12 bits."""
     return np.floor(64 * np.log2(1.0 + counts)).astype(np.uint64)
 
 
-def _describe(steps, percent: int):
-    """Map task: size, digest and leading shingles of every document's set."""
+def _level(size: int) -> int:
+    """Sets of this size are cut into ``4 ** level`` parts, of 8 to 32 shingles on average."""
+    return min(max(0, (size // 8).bit_length() - 1) // 2, 10)
+
+
+def leading_shingles(s: np.ndarray, order: np.ndarray, level: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rarest shingles of each part of a sorted set, with the size and the bitmap of their part.
+
+    The first bits of a shingle name its part, so parts are runs of the set.
+    """
+    part = s >> np.uint64(64 - 2 * level) if level else np.zeros(len(s), np.uint64)
+    heads = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    sizes = np.diff(np.append(heads, len(s)))
+    bits = np.bitwise_or.reduceat(np.uint64(1) << ((s >> np.uint64(20)) & np.uint64(63)), heads)
+    ranked = np.sort((part << np.uint64(44)) | (order[_slot(s)] << np.uint64(32)) | np.arange(len(s), dtype=np.uint64))
+    of = np.repeat(np.arange(len(heads)), sizes)
+    lead = np.arange(len(s)) - heads[of] <= (sizes - (percent * sizes + 99) // 100)[of]
+    at, of = (ranked[lead] & np.uint64(0xFFFFFFFF)).astype(np.int64), of[lead]
+    return (s[at] & ~np.uint64(15)) | np.uint64(level), sizes[of], bits[of]
+
+
+def _leads(steps, percent: int):
+    """Map task: the leading shingles of every document, for each level at which it can meet a similar one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = steps.value
         for batch in batches:
-            sizes, digests, leads = [], [], []
-            for s in shingle_sets(batch.column(1)):
-                n = len(s)
-                sizes.append(n)
-                digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
-                lead = n - (percent * n + 99) // 100 + 1 if n else 0
-                rank = (order[_slot(s)] << np.uint64(52)) | (s >> np.uint64(12))
-                leads.append(np.partition(rank, lead - 1)[:lead] if lead < n else rank)
-            edges = np.cumsum([0, *map(len, leads)]).astype(np.int32)
-            flat = np.concatenate([np.empty(0, np.uint64), *leads]).astype(np.int64)
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                                   pa.ListArray.from_arrays(pa.array(edges), pa.array(flat))],
-                                  ["doc_id", "n_shingles", "digest", "leads"])
+            ids = batch.column(0).to_numpy()
+            for i in range(0, len(ids), 500):
+                found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64))]
+                rows, sizes = [0], [0]
+                for row, s in enumerate(shingle_sets(batch.column(1).slice(i, 500)), i):
+                    for level in range(_level(-(-percent * len(s) // 100)), _level(len(s)) + 1) if len(s) else ():
+                        found.append(leading_shingles(s, order, level, percent))
+                        rows.append(row)
+                        sizes.append(len(s))
+                lengths = [len(f[0]) for f in found]
+                key, part, bits = (np.concatenate(c) for c in zip(*found, strict=True))
+                yield pa.record_batch({"key": key.view(np.int64), "size": np.repeat(np.array(sizes, np.int32), lengths),
+                                       "part": part.astype(np.int32), "bits": bits.view(np.int64), "id": np.repeat(ids[rows], lengths)})
     return run
 
 
-def shared_leads(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
-    """How many leading shingles two sets of these sizes share at least if they reach the threshold."""
-    overlap = -(-percent * (a + b) // (100 + percent))
-    return np.maximum(1, overlap + 1 + (-percent * np.maximum(a, b)) // 100)
+class Meetings:
+    """Documents that share a leading shingle, joined where the parts that hold it may reach the threshold."""
 
+    def __init__(self, rows: list[np.ndarray], percent: int):
+        self.key, self.size, self.part, self.bits, self.id = rows
+        self.percent = percent
 
-def _meetings(percent: int):
-    """Pairs of documents that may link, from rows sorted by shingle and set size.
+    def similar(self, i: np.ndarray | int, j: np.ndarray) -> np.ndarray:
+        """Whether the parts in rows ``i`` and ``j`` may be similar enough; the bitmaps bound their overlap from above."""
+        a, b = self.bits[i], self.bits[j]
+        overlap = np.minimum(self.part[i] - np.bitwise_count(a & ~b).astype(np.int64), self.part[j] - np.bitwise_count(b & ~a).astype(np.int64))
+        fits = 100 * np.minimum(self.size[i], self.size[j]) >= self.percent * np.maximum(self.size[i], self.size[j])
+        return fits & ((100 + self.percent) * overlap >= self.percent * (self.part[i] + self.part[j]))
+
+    def edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """Edges that connect all similar rows of each run of one shingle."""
+        # A run also ends where the next set is too large for the one before it, since no link can cross.
+        heads = np.flatnonzero(np.append(True, (self.key[1:] != self.key[:-1]) | (100 * self.size[:-1] < self.percent * self.size[1:])))
+        lengths = np.diff(np.append(heads, len(self.key)))
+        left, right = [heads[:0]], [heads[:0]]
+        short = (lengths > 1) & (lengths <= SHORT_RUN)
+        rest = np.repeat(lengths[short], lengths[short])
+        place = np.arange(len(rest)) - np.repeat(np.cumsum(lengths[short]) - lengths[short], lengths[short])
+        at, rest = np.repeat(heads[short], lengths[short]) + place, rest - place
+        for step in range(1, SHORT_RUN):
+            at, rest = at[rest > step], rest[rest > step]
+            if not len(at):
+                break
+            met = at[self.similar(at, at + step)]
+            left.append(met)
+            right.append(met + step)
+        for head, length in zip(heads[lengths > SHORT_RUN].tolist(), lengths[lengths > SHORT_RUN].tolist(), strict=True):
+            for a, b in self._spanned(np.arange(head, head + length)):
+                left.append(np.full(len(b), a))
+                right.append(b)
+        return self.id[np.concatenate(left)], self.id[np.concatenate(right)]
+
+    def _spanned(self, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """A long run: whoever has been reached is compared only with those not reached yet."""
+        reached: list[int] = []
+        while len(rows):
+            if not reached:
+                reached, rows = [int(rows[0])], rows[1:]
+            row = reached.pop()
+            near = self.similar(row, rows)
+            if near.any():
+                yield row, rows[near]
+                # Rows with the same part and size would find the same others.
+                new = rows[near]
+                _, first = np.unique(np.stack([self.bits[new], self.part[new], self.size[new]]), axis=1, return_index=True)
+                reached.extend(new[first].tolist())
+                rows = rows[~near]
 
-    A run holds the documents of one shingle; it ends where the next set is too large for
-    the one before it, since no link can cross.  Short runs give all their pairs, with the
-    number of shingles that the pair has to share.  In a longer run, every document is
-    joined to the first one.
-    """
+
+def _meetings(percent: int):
+    """Map task over leading shingles, sorted by shingle and set size: edges between documents that may link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, size, first = None, 0, None  # a long run that goes on
-        held = (np.empty(0, np.int64),) * 3  # a short run that may go on
-
-        def pairs(keys, sizes, ids, final: bool):
-            nonlocal key, size, first, held
-            anew = np.ones(len(keys), bool)
-            anew[1:] = (keys[1:] != keys[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])
-            if key is not None:
-                anew[0] = keys[0] != key or 100 * size < percent * sizes[0]
-            heads = np.flatnonzero(anew)
-            lengths = np.diff(np.append(heads, len(keys)))
-            head, length = (np.repeat(x, lengths) for x in (heads, lengths))
-            head, length = np.append(np.full(len(keys) - len(head), -1), head), np.append(np.full(len(keys) - len(length), SHORT_RUN + 1), length)
-            lead = np.where(head < 0, -1 if first is None else first, ids[head])
-            long = (length > SHORT_RUN) & (lead != ids)
-            us, vs, needs = [ids[long]], [lead[long]], [np.zeros(long.sum(), np.int64)]
-            end = len(keys)
-            if length[-1] > SHORT_RUN:
-                key, size, first = keys[-1], sizes[-1], lead[-1]
-            else:
-                key, first = None, None
-                end = end if final else int(head[-1])
-            held = tuple(x[end:] for x in (keys, sizes, ids))
-            for step in range(1, SHORT_RUN):
-                a = np.flatnonzero((length[:end - step] <= SHORT_RUN) & (head[:end - step] == head[step:end])) if end > step else held[0][:0]
-                a = a[100 * sizes[a] >= percent * sizes[a + step]]
-                us.append(ids[a])
-                vs.append(ids[a + step])
-                needs.append(shared_leads(sizes[a], sizes[a + step], percent))
-            u, v = np.concatenate(us), np.concatenate(vs)
-            return pa.record_batch({"u": np.maximum(u, v), "v": np.minimum(u, v), "need": np.concatenate(needs)})
+        held: list[list[np.ndarray]] = []  # the last run may go on in the next batch
+        u = v = np.empty(0, np.int64)
+
+        def joined(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+            a, b = Meetings(rows, percent).edges()
+            nodes, root = local_labels(np.concatenate([u, a]), np.concatenate([v, b]))
+            return nodes[nodes != root], root[nodes != root]
 
+        waiting = 0
         for batch in batches:
-            if len(batch):
-                yield pairs(*(np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns, strict=True)), False)
-        if len(held[0]):
-            yield pairs(*held, True)
+            columns = [c.to_numpy() for c in batch.columns]
+            if not len(columns[0]):
+                continue
+            held.append(columns)
+            waiting += len(columns[0])
+            if waiting >= RUN_ROWS and columns[0][0] != columns[0][-1]:
+                rows = [np.concatenate(c) for c in zip(*held, strict=True)]
+                cut = int(np.flatnonzero(rows[0] != rows[0][-1])[-1]) + 1
+                u, v = joined([c[:cut] for c in rows])
+                held, waiting = [[c[cut:] for c in rows]], len(rows[0]) - cut
+        if held:
+            u, v = joined([np.concatenate(c) for c in zip(*held, strict=True)])
+        yield pa.record_batch({"u": u, "v": v})
     return run
 
 
-def clusters(spark: SparkSession, sets: DataFrame, average: float, percent: int = PERCENT) -> DataFrame:
-    """``(id, component)``: documents joined by as many leading shingles as a link needs."""
-    rows = sets.select(F.explode("leads").alias("key"), "n_shingles", "doc_id")
-    common = F.shiftright("key", 52) > int(frequency_steps(average + COMMON))
-    frequent = rows.where(common)
-    first = frequent.groupBy("key").agg(F.min("doc_id").alias("v"))  # stands for all documents with the shingle
-    anchors = frequent.join(first, "key").select(F.col("doc_id").alias("u"), "v")
-    met = (rows.where(~common).repartition("key").sortWithinPartitions("key", "n_shingles", "doc_id")
-           .mapInArrow(_meetings(percent), "u long, v long, need long")
-           .groupBy("u", "v").agg(F.min("need").alias("need"), F.count(F.lit(1)).alias("shared")).where("shared >= need"))
-    return components(spark, met.select("u", "v").union(anchors))
+def clusters(spark: SparkSession, docs: DataFrame, steps, percent: int = PERCENT) -> DataFrame:
+    """``(id, component)``: documents (``doc_id, text``) joined where a part of their sets may be similar enough."""
+    rows = docs.select("doc_id", "text").mapInArrow(_leads(steps, percent), "key long, size int, part int, bits long, id long")
+    met = rows.repartition("key").sortWithinPartitions("key", "size").mapInArrow(_meetings(percent), "u long, v long")
+    return components(spark, met)
 
 
 class Tile:
@@ -296,17 +347,17 @@ def jaccard_groups(spark: SparkSession, docs: DataFrame, percent: int = PERCENT,
     table gives an empty result.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    counts = shingle_counts(rows.select("text"))
-    shared = spark.sparkContext.broadcast(frequency_steps(counts))  # 8 MB for any input
-    described = stage(spark, rows.mapInArrow(
-        _describe(shared, percent), "doc_id long, n_shingles long, digest binary, leads array<long>"), "shingle-sets")
+    written = stage(spark, rows.mapInArrow(
+        _describe, "doc_id long, n_shingles long, digest binary, chunk int, counts binary"), "shingle-sets")
+    counts = shingle_counts(written.where("chunk is not null").select("chunk", "counts"))
+    steps = spark.sparkContext.broadcast(frequency_steps(counts))  # 8 MB for any input
+    described = written.where("chunk is null").select("doc_id", "n_shingles", "digest")
     same = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    first = described.select("doc_id", "n_shingles", "digest").join(same, "digest", "left").select(
+    first = described.join(same, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
     first = stage(spark, first, "equal-sets")
     copies = first.where("doc_id != first_id").select(F.col("doc_id").alias("id"))
-    distinct = rows_not_listed(spark, described, "doc_id", copies)
-    members = stage(spark, clusters(spark, distinct, float(counts.mean()), percent), "clusters")
+    members = stage(spark, clusters(spark, rows_not_listed(spark, rows, "doc_id", copies), steps, percent), "clusters")
     groups = components(spark, _links_in_clusters(spark, rows, members, percent))
     return first.join(groups, first["first_id"] == groups["id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))

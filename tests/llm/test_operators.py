@@ -75,6 +75,33 @@ def test_jaccard_groups(spark, texts, tile_rows, monkeypatch):
     assert [got[i]["component_id"] for i in range(len(rows))] == _groups(sets, 75)
 
 
+def test_documents_that_only_share_passages_are_not_compared(spark, monkeypatch):
+    rng = random.Random(5)
+    passages = [" ".join(f"p{i}w{k}" for k in range(30)) for i in range(200)]
+    rows = [" ".join(rng.sample(passages, 12)) for _ in range(300)]  # every passage is in about 18 documents
+    rows += [rows[7] + " end", rows[8] + " end"]
+    members, compare = [], jaccard_join._links_in_clusters
+
+    def counted(spark, docs, found, percent):
+        members.append(found.count())
+        return compare(spark, docs, found, percent)
+
+    monkeypatch.setattr(jaccard_join, "_links_in_clusters", counted)
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.jaccard_groups(spark, _docs(spark, rows)).collect()}
+    assert got == {i: i for i in range(300)} | {300: 7, 301: 8}
+    assert 4 <= members[0] <= 30
+
+
+def test_sets_meet_at_every_size(spark):
+    rng = random.Random(6)
+    rows = []
+    for n in [5, 8, 11, 23, 28, 31, 33, 42, 120, 128, 150, 170, 500, 520, 680, 2_100]:
+        words = [f"{n}v{rng.randrange(10**9)}" for _ in range(n + 4)]
+        rows += [" ".join(words), " ".join(words[:-(-3 * n // 4) + 4])]  # three quarters of the set, rounded up
+    got = {r["doc_id"]: r["component_id"] for r in jaccard_join.jaccard_groups(spark, _docs(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i in range(len(rows))}
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(200, 16))
