@@ -137,6 +137,26 @@ def test_similar_summaries_equal_comparing_all(spark):
     assert {tuple(r) for r in duplicates.duplicates(df).collect()} == want and len(want) > 30
 
 
+def test_long_and_short_word_sets_equal_comparing_all(spark):
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(70)]
+    sets = set()
+    for size in range(1, 61):
+        base = rng.sample(vocabulary, size)
+        sets |= {frozenset(base), frozenset(base[size // 8:]), frozenset(base[1:] + rng.sample(vocabulary, 1 + size // 10))}
+    sets = [s for s in sets if s]
+    df = spark.createDataFrame([(1, i, sorted(s)) for i, s in enumerate(sets)], "projectid long, set_id long, words array<string>")
+    want = {frozenset((i, j)) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 5 * len(a & b) >= 4 * len(a | b)}
+    found = [frozenset((r["a"], r["b"])) for r in duplicates.similar_sets(df).collect()]
+    assert set(found) == want and len(found) == len(want) > 60
+
+
+def test_short_summaries_with_a_common_word_are_not_compared(spark):
+    rows = [(1, i, sorted(["crash", *(f"{k}{i // 5 ** k % 5}" for k in range(6))])) for i in range(300)]
+    df = spark.createDataFrame(rows, "projectid long, set_id long, words array<string>")
+    assert duplicates.possible_pairs(df).count() == 0
+
+
 def _feed(name: str, day: int, *lines: str) -> list[tuple]:
     return [(name, dt.datetime(2023, 1, day), i + 1, line) for i, line in enumerate(lines)]
 
