@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from itertools import compress
 
 import numpy as np
 import tiktoken
@@ -53,14 +54,15 @@ class WordMerger:
             letters = token.removesuffix(suffix) if ended else token
             if all(c in byte_of for c in letters):  # others are special tokens
                 ranks[bytes(byte_of[c] for c in letters) + _WORD_END.encode() * ended] = number
-        self._by_words = bool(suffix)
+        #: Whether white space only separates words, so that its kind and length change no id.
+        self.by_words = bool(suffix)
         self._merges = tiktoken.Encoding("words", pat_str=r"[^\x01\n]+\x01|\n" if suffix else _BYTE_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._line_end = ranks[b"\n"]
         self.is_plain = _PLAIN_LATIN if suffix else _PLAIN_BYTES
 
     def ids(self, words: list[str]) -> list[bytes]:
         """Each word's ids after a blank."""
-        if self._by_words:
+        if self.by_words:
             text = _WORD_SPLIT.sub(rf"\g<0>{_WORD_END}", "\n".join([*words, ""]).lower())
         else:
             text = "".join([f" {w}\n" for w in words])
@@ -85,29 +87,33 @@ class PieceEncoder:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
-    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word with its ids after a blank."""
-        plain = [w for w in words if self._merger.is_plain(w)]
-        yield from zip(plain, self._merger.ids(plain), strict=True)
-        other = [w for w in words if not self._merger.is_plain(w)]
-        yield from zip(other, self._encode([" " + w for w in other]), strict=True)
+    def _learn(self, words: list[str]) -> None:
+        """Keep each word's ids after a blank."""
+        plain = [m is not None for m in map(self._merger.is_plain, words)]
+        merged, other = list(compress(words, plain)), [w for w, p in zip(words, plain, strict=True) if not p]
+        self._known.update(zip(merged, self._merger.ids(merged), strict=True))
+        self._known.update(zip(other, self._encode([" " + w for w in other]), strict=True))
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         firsts, split = [], []
         for text in texts:
             if any(s in text for s in self._special):
-                first, rest = text, []
-            else:
-                first, *rest = _FIRM_BLANK.split(text) if _LOOSE_BLANK.search(text) else text.split(" ")
-            firsts.append(first)  # no blank before it, so it may have other ids
-            split.append(rest)
+                first, pieces = text, []
+            elif self._merger.by_words:
+                first, pieces = "", text.replace("\n", " ").split(" ")
+            else:  # no blank stands before the first piece, so it may have other ids
+                first, *pieces = _FIRM_BLANK.split(text) if _LOOSE_BLANK.search(text) else text.split(" ")
+            firsts.append(first)
+            split.append(pieces)
         if len(self._known) > self._max:
             self._known.clear()
         missing = [p for p in set().union(*split) if p not in self._known]
         for i in range(0, len(missing), 20_000):
-            self._known.update(self._encode_words(missing[i:i + 20_000]))
+            self._learn(missing[i:i + 20_000])
+        whole = [i for i, first in enumerate(firsts) if first]
+        heads = dict(zip(whole, self._encode([firsts[i] for i in whole]), strict=True))
         ids = self._known.__getitem__
-        return [first + b"".join(map(ids, pieces)) for first, pieces in zip(self._encode(firsts), split, strict=True)]
+        return [heads.get(i, b"") + b"".join(map(ids, pieces)) for i, pieces in enumerate(split)]
 
 
 def encoder(path: str) -> PieceEncoder:

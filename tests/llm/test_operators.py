@@ -320,3 +320,16 @@ def test_rows_are_picked_and_dropped_by_id(spark, table_rows, monkeypatch):
     assert got == sorted([*range(7, 400, 7), 7])
     rest = [r["id"] for r in id_filter.rows_not_listed(spark, rows, "id", ids).collect()]
     assert rest.count(None) == 1 and sorted(filter(None, rest)) == [i for i in range(400) if i % 7]
+
+
+def test_plain_words_need_no_whole_text_encoding(monkeypatch):
+    """Where white space only separates words, no place in the text sends a plain word to the slow path."""
+    path = tokenizer_path("word_bpe_49k.json")
+    pieces, tokenizer = PieceEncoder(path), Tokenizer.from_file(path)
+    texts = ["First words\nof a line", "\nthen  two\n\nmore ", ""]
+    slow = []
+    encode = pieces._encode
+    monkeypatch.setattr(pieces, "_encode", lambda words: slow.extend(w for w in words if w.strip()) or encode(words))
+    assert [np.frombuffer(x, "<u4").tolist() for x in pieces.encode(texts)] == [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert slow == []
