@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +39,14 @@ PERCENT = 75
 SKETCH_SLOTS = 1 << 20
 #: Counters travel in chunks, so that their sums are spread over tasks.
 CHUNK = 1 << 14
+#: Bits of a shingle by which documents meet; a chance meeting costs a comparison and changes no result.
+KEY_BITS = 44
 #: Documents that share a leading shingle are compared pair by pair up to this number; more are searched group by group.
 SHORT_RUN = 64
-#: Leading shingles that a task looks at together.
-RUN_ROWS = 500_000
+#: Leading shingles meet in buckets of key ranges, one for about this many shingles of the whole input.
+BUCKET_SHINGLES = 1 << 20
+#: Leading shingles that a map task sorts and packs together.
+PACK_ROWS = 250_000
 #: Documents in one part of a cluster.
 TILE_ROWS = 1_000
 DESCRIBED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("chunk", pa.int32()), ("counts", pa.binary())])
@@ -114,27 +120,54 @@ def leading_shingles(s: np.ndarray, order: np.ndarray, level: int, percent: int)
     of = np.repeat(np.arange(len(heads)), sizes)
     lead = np.arange(len(s)) - heads[of] <= (sizes - (percent * sizes + 99) // 100)[of]
     at, of = (ranked[lead] & np.uint64(0xFFFFFFFF)).astype(np.int64), of[lead]
-    return (s[at] & ~np.uint64(15)) | np.uint64(level), sizes[of], bits[of]
+    return (s[at] >> np.uint64(64 - KEY_BITS)) << np.uint64(4) | np.uint64(level), sizes[of], bits[of]
 
 
-def _leads(steps, percent: int):
-    """Map task: the leading shingles of every document, for each level at which it can meet a similar one."""
+def pack_rows(rows: np.ndarray) -> bytes:
+    """Columns of long integers, the first one ascending, in about half of their size or less.
+
+    The first column is kept as differences.  Bytes of equal weight lie together, so that those that hardly vary vanish.
+    """
+    rows = np.ascontiguousarray(np.concatenate([np.diff(rows[:1], prepend=0), rows[1:]]))
+    return pa.compress(rows.view(np.uint8).reshape(*rows.shape, 8).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+
+
+def unpack_rows(data: bytes, columns: int, n: int) -> np.ndarray:
+    """What ``pack_rows`` was given."""
+    planes = np.frombuffer(pa.decompress(data, 8 * columns * n, "zstd", asbytes=True), np.uint8).reshape(columns, 8, n)
+    rows = planes.transpose(0, 2, 1).copy().view(np.int64).reshape(columns, n)
+    rows[0] = np.cumsum(rows[0])
+    return rows
+
+
+def _leads(steps, percent: int, buckets: int):
+    """Map task: the leading shingles of every document, for each level at which it can meet a similar one.
+
+    They travel packed, one row for each bucket, since there are a hundred or more for a document.
+    """
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        rows = np.concatenate(found, axis=1)
+        rows = rows[:, np.argsort(rows[0])]
+        bucket = (rows[0] >> 4) * buckets >> KEY_BITS
+        heads = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        ends = np.append(heads[1:], len(bucket))
+        return pa.record_batch({
+            "bucket": bucket[heads].astype(np.int32), "n": (ends - heads).astype(np.int32),
+            "rows": pa.array([pack_rows(rows[:, i:j]) for i, j in zip(heads.tolist(), ends.tolist(), strict=True)], pa.binary())})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = steps.value
+        order, found, waiting = steps.value, [], 0
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for i in range(0, len(ids), 500):
-                found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64))]
-                rows, sizes = [0], [0]
-                for row, s in enumerate(shingle_sets(batch.column(1).slice(i, 500)), i):
-                    for level in range(_level(-(-percent * len(s) // 100)), _level(len(s)) + 1) if len(s) else ():
-                        found.append(leading_shingles(s, order, level, percent))
-                        rows.append(row)
-                        sizes.append(len(s))
-                lengths = [len(f[0]) for f in found]
-                key, part, bits = (np.concatenate(c) for c in zip(*found, strict=True))
-                yield pa.record_batch({"key": key.view(np.int64), "size": np.repeat(np.array(sizes, np.int32), lengths),
-                                       "part": part.astype(np.int32), "bits": bits.view(np.int64), "id": np.repeat(ids[rows], lengths)})
+            for doc_id, s in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1)), strict=True):
+                for level in range(_level(-(-percent * len(s) // 100)), _level(len(s)) + 1) if len(s) else ():
+                    key, part, bits = leading_shingles(s, order, level, percent)
+                    found.append(np.stack([key.view(np.int64), np.full(len(key), len(s)), part, bits.view(np.int64), np.full(len(key), doc_id)]))
+                    waiting += len(key)
+                if waiting >= PACK_ROWS:
+                    yield packed(found)
+                    found, waiting = [], 0
+        if found:
+            yield packed(found)
     return run
 
 
@@ -193,38 +226,23 @@ class Meetings:
 
 
 def _meetings(percent: int):
-    """Map task over leading shingles, sorted by shingle and set size: edges between documents that may link."""
+    """Map task over packed leading shingles, bucket by bucket: edges between documents that may link."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[np.ndarray]] = []  # the last run may go on in the next batch
         u = v = np.empty(0, np.int64)
-
-        def joined(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-            a, b = Meetings(rows, percent).edges()
+        packs = (p for batch in batches for p in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for _, bucket in groupby(packs, itemgetter(0)):
+            rows = np.concatenate([unpack_rows(data, 5, n) for _, n, data in bucket], axis=1)
+            a, b = Meetings(list(rows[:, np.lexsort((rows[1], rows[0]))]), percent).edges()
             nodes, root = local_labels(np.concatenate([u, a]), np.concatenate([v, b]))
-            return nodes[nodes != root], root[nodes != root]
-
-        waiting = 0
-        for batch in batches:
-            columns = [c.to_numpy() for c in batch.columns]
-            if not len(columns[0]):
-                continue
-            held.append(columns)
-            waiting += len(columns[0])
-            if waiting >= RUN_ROWS and columns[0][0] != columns[0][-1]:
-                rows = [np.concatenate(c) for c in zip(*held, strict=True)]
-                cut = int(np.flatnonzero(rows[0] != rows[0][-1])[-1]) + 1
-                u, v = joined([c[:cut] for c in rows])
-                held, waiting = [[c[cut:] for c in rows]], len(rows[0]) - cut
-        if held:
-            u, v = joined([np.concatenate(c) for c in zip(*held, strict=True)])
+            u, v = nodes[nodes != root], root[nodes != root]
         yield pa.record_batch({"u": u, "v": v})
     return run
 
 
-def clusters(spark: SparkSession, docs: DataFrame, steps, percent: int = PERCENT) -> DataFrame:
+def clusters(spark: SparkSession, docs: DataFrame, steps, buckets: int, percent: int = PERCENT) -> DataFrame:
     """``(id, component)``: documents (``doc_id, text``) joined where a part of their sets may be similar enough."""
-    rows = docs.select("doc_id", "text").mapInArrow(_leads(steps, percent), "key long, size int, part int, bits long, id long")
-    met = rows.repartition("key").sortWithinPartitions("key", "size").mapInArrow(_meetings(percent), "u long, v long")
+    rows = docs.select("doc_id", "text").mapInArrow(_leads(steps, percent, buckets), "bucket int, n int, rows binary")
+    met = rows.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_meetings(percent), "u long, v long")
     return components(spark, met)
 
 
@@ -350,6 +368,7 @@ def jaccard_groups(spark: SparkSession, docs: DataFrame, percent: int = PERCENT,
     written = stage(spark, rows.mapInArrow(
         _describe, "doc_id long, n_shingles long, digest binary, chunk int, counts binary"), "shingle-sets")
     counts = shingle_counts(written.where("chunk is not null").select("chunk", "counts"))
+    buckets = 1 + int(counts.sum(dtype=np.int64)) // BUCKET_SHINGLES
     steps = spark.sparkContext.broadcast(frequency_steps(counts))  # 8 MB for any input
     described = written.where("chunk is null").select("doc_id", "n_shingles", "digest")
     same = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
@@ -357,7 +376,7 @@ def jaccard_groups(spark: SparkSession, docs: DataFrame, percent: int = PERCENT,
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"))
     first = stage(spark, first, "equal-sets")
     copies = first.where("doc_id != first_id").select(F.col("doc_id").alias("id"))
-    members = stage(spark, clusters(spark, rows_not_listed(spark, rows, "doc_id", copies), steps, percent), "clusters")
+    members = stage(spark, clusters(spark, rows_not_listed(spark, rows, "doc_id", copies), steps, buckets, percent), "clusters")
     groups = components(spark, _links_in_clusters(spark, rows, members, percent))
     return first.join(groups, first["first_id"] == groups["id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))

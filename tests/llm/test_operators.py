@@ -92,6 +92,18 @@ def test_documents_that_only_share_passages_are_not_compared(spark, monkeypatch)
     assert 4 <= members[0] <= 30
 
 
+def test_leading_shingles_travel_packed():
+    """They take less than half of their size as rows of five long integers, and come back unchanged."""
+    rng = np.random.default_rng(5)
+    ids = rng.integers(10**9, 10**9 + 5_000, 2_000)
+    rows = np.stack([np.sort(rng.integers(0, 1 << 40, 2_000)), ids % 700, ids % 30, rng.integers(-2**63, 2**63, 2_000), ids])
+    data = jaccard_join.pack_rows(rows)
+    assert len(data) < 0.5 * rows.nbytes
+    assert (jaccard_join.unpack_rows(data, *rows.shape) == rows).all()
+    one = rows[:, :1]
+    assert (jaccard_join.unpack_rows(jaccard_join.pack_rows(one), 5, 1) == one).all()
+
+
 def test_sets_meet_at_every_size(spark):
     rng = random.Random(6)
     rows = []
