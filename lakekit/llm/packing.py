@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakekit.llm.staging import stage
-from lakekit.llm.token_pieces import encoder, tokenizer_path
+from lakekit.llm.token_pieces import encoder, end_each, give_back_memory, text_runs, tokenizer_path
 from lakekit.session import read_table
 
 WIDTH = 1024
@@ -28,20 +29,21 @@ END_ID = 0
 def _tokenise(path: str, end_id: int):
     """Map task: each document's ids with the end id, and the ids before it in its run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run_key, at, end = None, 0, np.array([end_id], "<u4").tobytes()
+        run_key, at = None, 0
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                rows = batch.slice(i, 500)
-                ids = [x + end for x in encoder(path).encode(t or "" for t in rows.column(1).to_pylist())]
-                sizes, starts = [len(x) // 4 for x in ids], []
+            for i, n in text_runs(batch.column(1)):
+                rows = batch.slice(i, n)
+                ids = end_each(encoder(path).encode_column(rows.column(1)), end_id)
+                sizes, starts = [size // 4 for size in pc.binary_length(ids).to_pylist()], []
                 for key, size in zip(zip(rows.column(2).to_pylist(), rows.column(3).to_pylist(), strict=True), sizes, strict=True):
                     if key != run_key:  # a task can read pieces of several files
                         run_key, at = key, 0
                     starts.append(at)
                     at += size
                 yield pa.record_batch([rows.column(2), rows.column(3), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()),
-                                       rows.column(0), pa.array(ids, pa.binary())],
+                                       rows.column(0), ids],
                                       ["file", "piece", "at", "doc_tokens", "doc_id", "ids"])
+        give_back_memory()
     return run
 
 
@@ -86,6 +88,7 @@ def _cut(width: int):
                 pa.array([zlib.crc32(p) for p in pieces], pa.int64()), pa.array(size[row]), pa.array(seq),
                 pa.array(lo - seq * width), pa.array(pieces, pa.binary())],
                 ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
+        give_back_memory()
     return run
 
 

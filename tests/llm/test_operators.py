@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -345,3 +347,24 @@ def test_plain_words_need_no_whole_text_encoding(monkeypatch):
     assert [np.frombuffer(x, "<u4").tolist() for x in pieces.encode(texts)] == [
         tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     assert slow == []
+
+
+def test_known_pieces_take_little_memory():
+    pieces = PieceEncoder(tokenizer_path("byte_bpe_50k.json"))
+    pieces.encode(["some words"])
+    words = ["".join(w) for w in product("abcdefgh", repeat=5)]
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+    pieces.encode([" ".join(words)])
+    kept = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert kept < 60 * len(words)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_merged_once_whatever_sign_follows(name, monkeypatch):
+    pieces, merged = PieceEncoder(tokenizer_path(name)), []
+    merge = pieces._merger.ids
+    monkeypatch.setattr(pieces._merger, "ids", lambda words: merged.extend(words) or merge(words))
+    pieces.encode(["so word, word. word! word; word"])
+    assert sum("word" in w for w in merged) == 1
