@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakekit.llm.token_pieces import encoder, tokenizer_path
+from lakekit.llm.token_pieces import encoder, end_each, give_back_memory, text_runs, tokenizer_path
 from lakekit.session import read_table, scratch_dir
 
 END_ID = 1
@@ -38,19 +38,19 @@ LAYOUT = {
 
 def _encode_rows(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, at, end = TaskContext.get().partitionId(), 0, np.array([end_id], "<u4").tobytes()
+        shard, at = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                rows = batch.slice(i, 500)
-                ids = [x + end for x in encoder(path).encode(t or "" for t in rows.column(1).to_pylist())]
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                ends = np.cumsum(sizes)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)),
-                                                 pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield pa.record_batch([rows.column(0), pa.array(np.full(len(ids), shard, np.int32)),
-                                       pa.array(at + ends - sizes), pa.array(sizes.astype(np.int32)), lists],
+            for i, n in text_runs(batch.column(1)):
+                rows = batch.slice(i, n)
+                ids = end_each(encoder(path).encode_column(rows.column(1)), end_id)
+                ends = np.frombuffer(ids.buffers()[1], np.int32) // 4
+                sizes = np.diff(ends)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(ids.buffers()[2], "<i4")))
+                yield pa.record_batch([rows.column(0), pa.array(np.full(n, shard, np.int32)),
+                                       pa.array(at + ends[:-1].astype(np.int64)), pa.array(sizes), lists],
                                       ["doc_id", "shard", "start_in_shard", "n_tokens", "ids"])
                 at += int(ends[-1])
+        give_back_memory()
     return run
 
 
